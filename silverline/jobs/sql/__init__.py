@@ -1,0 +1,23 @@
+"""DuckDB SQL stating the expected result of jobs, one ``<job>.sql`` file each.
+
+The SQL runs over the input tables registered as views under their names
+(``order_rows``, ``product_rows``, ...).  Tests compare each job with its SQL.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load(name: str) -> str:
+    """The SQL text of job ``name``."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def load_all() -> dict[str, str]:
+    """Every job's SQL by job name."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
