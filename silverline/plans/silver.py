@@ -106,9 +106,17 @@ class SilverTargets:
 
 def write_silver(orders: DataFrame, products: DataFrame, run_id: str, now: dt.datetime,
                  targets: SilverTargets,
-                 threshold: float = audit_ops.DEFAULT_THRESHOLD) -> SilverResult:
-    """Run silver and write every output; returns the outputs read from storage."""
+                 threshold: float = audit_ops.DEFAULT_THRESHOLD,
+                 rebuild: bool = False) -> SilverResult:
+    """Run silver and write every output.
+
+    Curated orders always replace the earlier silver.  Quarantines, the audit
+    table and alerts are appended, one run after another; with ``rebuild``
+    (a full refresh from all of bronze) they are replaced too, so running the
+    same refresh twice leaves every table unchanged.
+    """
     spark = orders.sparkSession
+    add = overwrite_table if rebuild else append_partitioned
     # Materialise the labelled orders once, in a fresh folder of this run;
     # everything below reads this copy, which also cuts the lineage.
     staging = work_dir(spark, "validated-orders")
@@ -117,16 +125,14 @@ def write_silver(orders: DataFrame, products: DataFrame, run_id: str, now: dt.da
     products_deduped = dedupe_products(products)
     curated = curated_orders(validated, products_deduped, run_id)
     overwrite_table(curated, targets.curated, ["load_date"])
-    append_partitioned(quarantine(validated, ORDER_PAYLOAD, run_id),
-                       targets.rejected_orders, ["load_date"])
-    append_partitioned(quarantine(label_products(products), PRODUCT_RECORD, run_id),
-                       targets.rejected_products, ["load_date"])
+    add(quarantine(validated, ORDER_PAYLOAD, run_id), targets.rejected_orders, ["load_date"])
+    add(quarantine(label_products(products), PRODUCT_RECORD, run_id),
+        targets.rejected_products, ["load_date"])
     summary = audit_ops.audit_summary(validated, run_id, now)
     alerts = audit_ops.dq_alerts(summary, threshold)
-    alerts.write.mode("append").parquet(targets.alerts)
+    alerts.write.mode("overwrite" if rebuild else "append").parquet(targets.alerts)
     # The audit goes last: a run that failed above is never recorded as audited.
-    append_partitioned(audit_ops.audit_runs(validated, run_id, now),
-                       targets.audit_table, ["load_date"])
+    add(audit_ops.audit_runs(validated, run_id, now), targets.audit_table, ["load_date"])
     write_run_documents(summary, targets.audit_documents)
     # Outputs are returned as plans over the staged copy; re-reading the
     # partitioned tables would only add a listing of every partition folder.
