@@ -30,7 +30,7 @@ def rejection_histogram(validated: DataFrame, by: Sequence[str] = (),
     return rows.groupBy(*by, reason_col).agg(F.count(F.lit(1)).alias("rejected"))
 
 
-def _summary_from_histogram(hist: DataFrame, by: Sequence[str], reason_col: str) -> DataFrame:
+def summary_from_histogram(hist: DataFrame, by: Sequence[str], reason_col: str) -> DataFrame:
     reason = F.col(reason_col)
     n = F.col("rejected")
     # Most rows first, then the alphabetically first code: the minimum of (-n, code).
@@ -57,7 +57,7 @@ def audit_by(validated: DataFrame, by: Sequence[str] = (), reason_col: str = REA
     hist = rejection_histogram(validated, by, include_valid=True, reason_col=reason_col)
     cols = [*by, *COUNT_COLUMNS, "dq_score", "top_rejection_reason"]
     # Without grouping columns the aggregate is global: one row even for no input.
-    return _summary_from_histogram(hist, by, reason_col).select(*cols)
+    return summary_from_histogram(hist, by, reason_col).select(*cols)
 
 
 def audit_counts(validated: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,8 @@ file type comes from the caller or from each file's extension.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,20 +57,22 @@ def read_csv(files: DataFrame, schema: StructType = RAW_ORDER) -> DataFrame:
 
 
 def read_raw(files: DataFrame, file_type: str | None = None,
-             schema: StructType = RAW_ORDER) -> DataFrame:
+             schema: StructType = RAW_ORDER, carry: Sequence[str] = ()) -> DataFrame:
     """Read files by type: CSV, or JSON Lines with a whole-file fallback per file.
 
     ``file_type`` is compared case-insensitively and checked before anything
     is read.  Without it each file's own extension decides.  Unparseable
-    records are rows with every payload field NULL.
+    records are rows with every payload field NULL.  Columns in ``carry``
+    (file-level values such as the landing time) are kept on every row.
     """
-    fields = ["file_path", *schema.fieldNames()]
+    fields = ["file_path", *carry, *schema.fieldNames()]
     if file_type is not None:
         kind = check_file_type(file_type)
         if kind == "csv":
-            return read_csv(files, schema).select(*fields)
-        return parsing.parse_json_with_fallback(files, schema).select(*fields)
+            return parsing.parse_csv(files, schema, carry=carry).select(*fields)
+        return parsing.parse_json_with_fallback(files, schema, carry=carry).select(*fields)
     ext = extension("file_path")
-    csv_rows = read_csv(files.filter(ext == "csv"), schema).select(*fields)
-    json_rows = parsing.parse_json_with_fallback(files.filter(ext == "json"), schema)
+    csv_rows = parsing.parse_csv(files.filter(ext == "csv"), schema, carry=carry).select(*fields)
+    json_rows = parsing.parse_json_with_fallback(files.filter(ext == "json"), schema,
+                                                 carry=carry)
     return csv_rows.unionByName(json_rows.select(*fields))

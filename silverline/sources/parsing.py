@@ -13,6 +13,8 @@ becomes a row with every field NULL and the text in ``corrupt_record``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
@@ -43,31 +45,31 @@ def _typed_json(v: Column, schema: StructType) -> list[Column]:
 
 
 def _object_rows(df: DataFrame, value_col: str, text: Column, schema: StructType,
-                 path_col: str) -> DataFrame:
+                 path_col: str, carry: Sequence[str] = ()) -> DataFrame:
     """Typed fields of a JSON object per row; non-objects become corrupt rows."""
     obj = is_json_object(F.col(value_col))
     typed = [F.when(obj, c).alias(f.name) for c, f in
              zip(_typed_json(F.col(value_col), schema), schema.fields)]
-    return df.select(path_col, *typed, F.when(~obj, text).alias(CORRUPT))
+    return df.select(path_col, *carry, *typed, F.when(~obj, text).alias(CORRUPT))
 
 
-def lines_of(files: DataFrame, path_col: str = "file_path",
-             content_col: str = "content") -> DataFrame:
+def lines_of(files: DataFrame, path_col: str = "file_path", content_col: str = "content",
+             carry: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty line (split on '\\n') of each file."""
-    return (files.select(path_col, F.explode(F.split(content_col, "\n")).alias("line"))
+    return (files.select(path_col, *carry, F.explode(F.split(content_col, "\n")).alias("line"))
             .filter(F.col("line") != ""))
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType, path_col: str = "file_path",
-                     line_col: str = "line") -> DataFrame:
+                     line_col: str = "line", carry: Sequence[str] = ()) -> DataFrame:
     """One row per line: a JSON object's typed fields, else a corrupt row."""
-    parsed = lines.select(path_col, line_col,
+    parsed = lines.select(path_col, *carry, line_col,
                           F.try_parse_json(F.col(line_col)).alias("_v"))
-    return _object_rows(parsed, "_v", F.col(line_col), schema, path_col)
+    return _object_rows(parsed, "_v", F.col(line_col), schema, path_col, carry)
 
 
 def parse_json_documents(files: DataFrame, schema: StructType, path_col: str = "file_path",
-                         content_col: str = "content") -> DataFrame:
+                         content_col: str = "content", carry: Sequence[str] = ()) -> DataFrame:
     """Each file's whole content as one JSON value.
 
     An array gives one row per element, an object one row; text holding
@@ -81,12 +83,12 @@ def parse_json_documents(files: DataFrame, schema: StructType, path_col: str = "
     elements = (F.when(kind.startswith("ARRAY"), F.try_variant_get(doc, "$", "array<variant>"))
                 .when(kind.startswith("OBJECT"), F.array(doc)))
     docs = (files.filter(F.trim(F.regexp_replace(content, r"\s", " ")) != "")
-            .select(path_col, content_col, elements.alias("_elements")))
+            .select(path_col, *carry, content_col, elements.alias("_elements")))
     values = docs.filter(F.col("_elements").isNotNull()).select(
-        path_col, F.explode("_elements").alias("_v"))
-    rows = _object_rows(values, "_v", F.col("_v").cast("string"), schema, path_col)
+        path_col, *carry, F.explode("_elements").alias("_v"))
+    rows = _object_rows(values, "_v", F.col("_v").cast("string"), schema, path_col, carry)
     not_json = docs.filter(F.col("_elements").isNull()).select(
-        path_col, *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+        path_col, *carry, *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
         F.col(content_col).alias(CORRUPT))
     return rows.unionByName(not_json)
 
@@ -98,16 +100,17 @@ def has_json_object_line(content: Column) -> Column:
 
 
 def parse_json_with_fallback(files: DataFrame, schema: StructType, path_col: str = "file_path",
-                             content_col: str = "content") -> DataFrame:
+                             content_col: str = "content",
+                             carry: Sequence[str] = ()) -> DataFrame:
     """Line-by-line JSON; a file whose lines give no object is read whole instead.
 
     The choice is made per file from its own text, so no file's rows ever
     need to meet in one place.
     """
     usable = has_json_object_line(F.col(content_col))
-    by_line = parse_json_lines(lines_of(files.filter(usable), path_col, content_col),
-                               schema, path_col)
-    whole = parse_json_documents(files.filter(~usable), schema, path_col, content_col)
+    by_line = parse_json_lines(lines_of(files.filter(usable), path_col, content_col, carry),
+                               schema, path_col, carry=carry)
+    whole = parse_json_documents(files.filter(~usable), schema, path_col, content_col, carry)
     return by_line.unionByName(whole)
 
 
@@ -124,7 +127,7 @@ def _csv_fields(line: Column) -> Column:
 
 
 def parse_csv(files: DataFrame, schema: StructType, path_col: str = "file_path",
-              content_col: str = "content") -> DataFrame:
+              content_col: str = "content", carry: Sequence[str] = ()) -> DataFrame:
     """CSV files with a header line, matched to ``schema`` by column name.
 
     Absent columns and empty fields are NULL.  Integers and decimals must be
@@ -132,7 +135,7 @@ def parse_csv(files: DataFrame, schema: StructType, path_col: str = "file_path",
     """
     lines = F.split(F.col(content_col), "\n")
     with_header = files.select(
-        path_col,
+        path_col, *carry,
         _csv_fields(F.regexp_replace(F.element_at(lines, 1), "\r$", "")).alias("_header"),
         F.posexplode(lines).alias("_pos", "_line"))
     rows = (with_header.filter(F.col("_pos") > 0)
@@ -151,4 +154,4 @@ def parse_csv(files: DataFrame, schema: StructType, path_col: str = "file_path",
         else:
             value = text
         out.append(value.cast(field.dataType).alias(field.name))
-    return rows.select(path_col, *out)
+    return rows.select(path_col, *carry, *out)
