@@ -14,14 +14,16 @@ BATCH = "_batch_id"
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files ``<name>.parquet`` / ``<name>/*`` in ``folder``.
+    """A file stream over the table ``<name>.parquet`` in ``folder``.
 
-    New files that land in the folder are picked up by later triggers.
+    The path is a glob, ``<name>.parquet*``, so the table may be one file or a
+    folder of files, and later deliveries such as ``<name>.parquet-<n>`` are
+    picked up by later triggers.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*")
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
 
 
 def run_available(writer) -> StreamingQuery:
