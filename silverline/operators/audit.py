@@ -36,7 +36,7 @@ def summary_from_histogram(hist: DataFrame, by: Sequence[str], reason_col: str)
     # Most rows first, then the alphabetically first code: the minimum of (-n, code).
     top = F.min(F.when(reason.isNotNull(), F.struct((-n).alias("neg"), reason.alias("code"))))
     out = hist.groupBy(*by).agg(
-        F.sum(n).cast("long").alias("raw_orders_count"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("raw_orders_count"),
         F.coalesce(F.sum(F.when(reason.isNull(), n)), F.lit(0)).cast("long").alias("valid_orders_count"),
         F.coalesce(F.sum(F.when(reason.isNotNull(), n)), F.lit(0)).cast("long").alias("rejected_orders_count"),
         F.coalesce(F.sum(F.when(reason == DUPLICATE_ORDER_ID, n)), F.lit(0)).cast("long")
