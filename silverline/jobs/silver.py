@@ -57,7 +57,7 @@ def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze orders that pass every rule."""
-    return silver.valid_orders(validated(spark, tables_dir))
+    return silver.valid_orders_of(_orders(spark, tables_dir))
 
 
 def rejected_orders(spark: SparkSession, tables_dir: str,
@@ -94,8 +94,8 @@ def enrich_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curate_orders(spark: SparkSession, tables_dir: str,
                   run_id: str = defaults.RUN_ID) -> DataFrame:
     """Curated silver orders of a run."""
-    return silver.curated_orders(validated(spark, tables_dir),
-                                 keep_first_products(spark, tables_dir), run_id)
+    return silver.curate_valid(valid_orders(spark, tables_dir),
+                               keep_first_products(spark, tables_dir), run_id)
 
 
 def unmatched_products(spark: SparkSession, tables_dir: str) -> DataFrame:

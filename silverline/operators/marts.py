@@ -84,11 +84,11 @@ def unmatched_products(valid_orders: DataFrame, products: DataFrame) -> DataFram
     )
 
 
-def approx_category_sales(base: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_category_sales(base: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct orders per date and category (HyperLogLog++ sketches).
 
     Sketches merge map-side, so even a huge category never ships its order ids
-    through the shuffle.  ``rsd`` 0.01 keeps the estimate within a few percent.
+    through the shuffle.  ``rsd`` 0.02 (a relative standard error of 2%) keeps the estimate within 5% at 95% confidence.
     """
     return base.groupBy(*CATEGORY_KEYS).agg(
         F.approx_count_distinct("order_id", rsd).cast("double").alias("orders_estimate"))

@@ -47,7 +47,7 @@ def key_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 
 def approx_key_profile(df: DataFrame, cols: Sequence[str] | None = None,
-                       rsd: float = 0.01) -> DataFrame:
+                       rsd: float = 0.02) -> DataFrame:
     """As ``key_profile`` with estimated distinct non-NULL counts (HyperLogLog++)."""
     cols = list(cols or df.columns)
     spark = df.sparkSession

@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from silverline.operators import audit as audit_ops
 from silverline.operators.cleaning import clean_products, prepare_products, standardize_orders
@@ -39,6 +40,18 @@ def validate_orders(orders: DataFrame) -> DataFrame:
     return apply_rules(ranked, order_rules())
 
 
+def valid_orders_of(orders: DataFrame) -> DataFrame:
+    """The valid orders of bronze rows, without ranking rows that cannot be valid.
+
+    Rows without an id are always rejected, so plans that only need valid
+    orders skip them before the ranking shuffle.
+    """
+    std = standardize_orders(orders).filter(F.col("order_id").isNotNull())
+    ranked = std.withColumn("dup_rank", F.row_number().over(
+        Window.partitionBy("order_id").orderBy(*order_arrival())))
+    return split_valid(apply_rules(ranked, order_rules()))[0]
+
+
 def valid_orders(validated: DataFrame) -> DataFrame:
     """Orders that pass every rule."""
     return split_valid(validated)[0]
@@ -62,10 +75,15 @@ def enrich_orders(valid: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def curated_orders(validated: DataFrame, products_deduped: DataFrame, run_id: str) -> DataFrame:
-    """The curated silver orders of a run."""
+    """The curated silver orders of a run from labelled orders."""
     return curate_orders(enrich_orders(valid_orders(validated), products_deduped), run_id)
 
 
+def curate_valid(valid: DataFrame, products_deduped: DataFrame, run_id: str) -> DataFrame:
+    """The curated silver orders of a run from valid orders."""
+    return curate_orders(enrich_orders(valid, products_deduped), run_id)
+
+
 @dataclass
 class SilverResult:
     validated: DataFrame
