@@ -70,3 +70,8 @@ def scd2_current(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults
 def scd2_replay_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension history rebuilt by applying every catalogue load in date order."""
     return scd.scd2_replay(clean_products(read_table(spark, tables_dir, "product_rows")))
+
+
+def dimension_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of the stored product dimension that break its laws."""
+    return scd.dimension_integrity(read_table(spark, tables_dir, "product_dim_state"))

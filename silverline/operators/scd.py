@@ -152,3 +152,34 @@ def scd2_replay(products: DataFrame, load_col: str = "load_date") -> DataFrame:
         KEY, *TRACKED, F.col(load_col).alias("effective_date"),
         F.coalesce(next_start, F.lit(OPEN_END)).alias("end_date"),
         next_start.isNull().alias("is_current"))
+
+
+def dimension_integrity(stored: DataFrame) -> DataFrame:
+    """Keys of a stored dimension that break its laws, with what is wrong.
+
+    Per product id: ``versions`` (distinct rows), ``copies`` (rows stored more
+    than once), ``current_versions`` (must be 1), ``overlaps`` (versions whose
+    validity runs past the next version's start) and ``inverted`` (versions
+    ending before they start).  Only keys with a problem are returned.  One
+    shuffle on the key; the overlap check is a lead over each key's versions.
+    """
+    state = prepare_state(stored)
+    counted = stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = counted.groupBy(KEY).agg(F.sum(F.col("_n") - 1).cast("long").alias("copies"))
+    by_start = Window.partitionBy(KEY).orderBy(
+        F.col("effective_date").asc_nulls_first(), F.col("end_date").asc_nulls_first())
+    nxt = F.lead("effective_date").over(by_start)
+    checks = state.select(
+        KEY, F.col("is_current"),
+        (nxt.isNotNull() & (F.col("end_date") > nxt)).alias("_overlap"),
+        (F.col("end_date") < F.col("effective_date")).alias("_inverted"))
+    per_key = checks.groupBy(KEY).agg(
+        F.count(F.lit(1)).cast("long").alias("versions"),
+        F.count_if(F.col("is_current")).cast("long").alias("current_versions"),
+        F.count_if(F.col("_overlap")).cast("long").alias("overlaps"),
+        F.count_if(F.col("_inverted")).cast("long").alias("inverted"))
+    out = per_key.join(copies, KEY, "left").select(
+        KEY, "versions", F.coalesce("copies", F.lit(0)).cast("long").alias("copies"),
+        "current_versions", "overlaps", "inverted")
+    return out.filter((F.col("current_versions") != 1) | (F.col("overlaps") > 0)
+                      | (F.col("inverted") > 0) | (F.col("copies") > 0))
