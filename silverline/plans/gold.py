@@ -86,8 +86,9 @@ def write_gold(result: GoldResult, targets: GoldTargets, dim_state_target: str)
     overwrite_partitions(result.category_sales, targets.category_sales, ["order_date"])
     overwrite_partitions(result.fact_sales, targets.fact_sales, ["order_date"])
     overwrite_snapshot(result.dim_date, targets.dim_date)
-    # The new state is written to its own location before the snapshot of its
-    # current rows, so the snapshot is derived from stored, not recomputed, state.
-    result.dim_product.write.parquet(dim_state_target)
+    # The new state is written to its own location (never over the state it is
+    # computed from) before the snapshot of its current rows, so the snapshot
+    # is derived from stored, not recomputed, state; a rerun rewrites the same.
+    result.dim_product.write.mode("overwrite").parquet(dim_state_target)
     state = result.dim_product.sparkSession.read.parquet(dim_state_target)
     overwrite_snapshot(scd.scd2_current(state), targets.dim_product_current)

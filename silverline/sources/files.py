@@ -21,7 +21,7 @@ def _decoded_path() -> Column:
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file below ``path``: ``(file_path, content)``."""
-    return (spark.read.option("wholetext", True).text(path)
+    return (spark.read.text(path, wholetext=True)
             .select(_decoded_path().alias("file_path"), F.col("value").alias("content")))
 
 
