@@ -31,10 +31,15 @@ def ascending(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
+def _partition_count(df: DataFrame) -> int:
+    """The session's shuffle partition count, or a sane default when it is not a number."""
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(setting) if str(setting).isdigit() else 200
+
+
 def _global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
     """Exact 1-based position of every row in ``order`` without a single-task sort."""
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = _partition_count(df)
     numbered = (df.repartitionByRange(parts, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_row_id", F.monotonically_increasing_id())
