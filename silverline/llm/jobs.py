@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm.substrings import remove_repeated_passages
+from silverline.llm.suffixes import remove_earlier_passages
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -22,3 +23,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     done = remove_repeated_passages(documents(spark, tables_dir, "doc_id", "text"))
     return done.select("doc_id", "n_words", "n_removed",
                        F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def earlier_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without the 100-byte strings that occurred earlier."""
+    done = remove_earlier_passages(documents(spark, tables_dir, "doc_id", "text"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from silverline.llm.textarrays import slices
 
 #: Text bytes of a chunk: what one task holds at a time.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 16 << 20
 
 Hasher = Callable[[pa.Table], np.ndarray]
 
