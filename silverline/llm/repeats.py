@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from silverline.llm.textarrays import slices
 
 #: Text bytes of a chunk: what one task holds at a time.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
 Hasher = Callable[[pa.Table], np.ndarray]
 
@@ -51,7 +51,7 @@ def repeated_hashes(chunked: DataFrame, text: str, hasher: Hasher, chunks: int)
     ``hasher`` gives the hashes of some rows, one entry per occurrence.
     Returns (_chunk, hashes): several packed, sorted arrays per chunk.
     """
-    ranges = chunks
+    ranges = chunks // 3 + 1
     edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
     def send(table: pa.Table) -> pa.Table:
