@@ -211,8 +211,12 @@ def remove_earlier_passages(docs: DataFrame, key: str = "doc_id", text: str = "t
 
         found = tables((one(part) for part in slices(own, text)), segment_arrow)
         segments = found.column("segment").combine_chunks()
-        segments = pc.if_else(pa.array(_first_copies(segments)), segments, None)
-        return found.set_column(6, "segment", segments).cast(segment_arrow)
+        first = _first_copies(segments)
+        # Copies are settled already, so they go anywhere: a hot passage fills no family.
+        family = np.where(first, found.column("_family"), np.arange(len(first)) % families)
+        segments = pc.if_else(pa.array(first), segments, None)
+        return (found.set_column(0, "_family", pa.array(family))
+                .set_column(6, "segment", segments).cast(segment_arrow))
 
     def match(table: pa.Table) -> pa.Table:
         """Runs of bytes that occurred earlier, from all segments of one family."""
