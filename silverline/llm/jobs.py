@@ -6,13 +6,27 @@ Each applies one operator to the whole table and returns one row per document
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.llm.bpe import decode_ids, encode_texts
+from silverline.llm.counts import count_tokens
+from silverline.llm.packing import pack_documents
 from silverline.llm.substrings import remove_repeated_passages
 from silverline.llm.suffixes import remove_earlier_passages
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The documents table, with only the columns that a job needs."""
     return spark.read.parquet(f"{tables_dir}/documents.parquet").select(*columns)
@@ -30,3 +44,39 @@ def earlier_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     done = remove_earlier_passages(documents(spark, tables_dir, "doc_id", "text"))
     return done.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    pieces = pack_documents(documents(spark, tables_dir, "doc_id", "text"),
+                            tokenizer_file("word_bpe_49k.json"))
+
+    def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            sums = [zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in ids]
+            at = batch.schema.get_field_index("ids")
+            yield batch.set_column(at, "ids_crc32", pa.array(np.array(sums, np.int64)))
+
+    return pieces.mapInArrow(checksum, "doc_id long, start long, length long, ids_crc32 long, "
+                                       "doc_tokens long, sequence_id long, offset long, "
+                                       "continues boolean")
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    encoded = encode_texts(documents(spark, tables_dir, "doc_id", "text"), vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"))
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether it exceeds a context of 512."""
+    counted = count_tokens(documents(spark, tables_dir, "doc_id", "text"),
+                           tokenizer_file("byte_bpe_50k.json"))
+    return counted.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
