@@ -1,13 +1,15 @@
 """Byte-level BPE encoding and decoding.
 
-A word is held as its parts and one contiguous array with the merge rank of
-each two neighbours.  The least rank is looked for again and again, its
-boundary is deleted, and the ranks beside it are refreshed.
+A short word is held as its parts and one contiguous array with the merge rank
+of each two neighbours.  The least rank is looked for again and again, its
+boundary is deleted, and the ranks beside it are refreshed.  Words of like
+length are the rows of one array, so each step serves thousands of them.
 """
 
 from __future__ import annotations
 
 import json
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,15 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from silverline.llm.textarrays import from_utf8, ranges, slices
-from silverline.llm.tokens import PieceEncoder, lists
+from silverline.llm.textarrays import from_utf8, ranges, slices, utf8
+from silverline.llm.tokens import BATCH_BYTES, PieceEncoder, lists
 
 # How byte-level vocabularies of this family cut a text into words.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Parts up to which a word is merged one boundary at a time.
-SHORT = 100
-_NEVER = 1 << 40
+#: Bytes of a short word; short words are merged many at a time.
+SHORT = (8, 16, 32)
+_NEVER = 1 << 30
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -41,117 +43,216 @@ def _printable_bytes() -> dict[str, int]:
 
 
 class BytePairs:
-    """A byte-level BPE vocabulary: merge ranks, ids and the bytes of each id."""
+    """A byte-level BPE vocabulary: merge ranks, ids and the bytes of each id.
+
+    Reads files of the ``tokenizers`` library whose texts are cut by a pattern,
+    with or without lower-casing and marked word ends.
+    """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         vocabulary, byte = stored["model"]["vocab"], _printable_bytes()
+        self.end = stored["model"].get("end_of_word_suffix") or ""
         pairs = [m.split(" ") if isinstance(m, str) else m for m in stored["model"]["merges"]]
-        self.ranks = {(vocabulary[a], vocabulary[b]): i for i, (a, b) in enumerate(pairs)}
-        self.merged = [vocabulary[a + b] for a, b in pairs]
-        self.single = [vocabulary[c] for c in sorted(byte, key=byte.get)]
+        self.size = len(vocabulary)
+        keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in pairs])
+        self.order = np.argsort(keys).astype(np.int64)
+        self.keys = keys[self.order]
+        self.merged = np.array([vocabulary[a + b] for a, b in pairs])
+        letters = sorted(byte, key=byte.get)
+        self.inner = np.array([vocabulary[c] for c in letters])
+        self.last = np.array([vocabulary[c + self.end] for c in letters])
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-        texts = {i: bytes(byte[c] for c in token) for token, i in vocabulary.items()
-                 if token not in self.special}
+        texts = {i: bytes(byte[c] for c in token.removesuffix(self.end)) + b" " * bool(
+            self.end and token.endswith(self.end))
+            for token, i in vocabulary.items() if token not in self.special}
         texts |= {i: t.encode() for t, i in self.special.items()}
         self.texts = [texts.get(i, b"") for i in range(max(texts) + 1)]
-        self.words = regex.compile(WORDS)
+        self.lower = "Lowercase" in str(stored["normalizer"])
+        pattern = WORDS
+        if stored["pre_tokenizer"]["type"] == "Sequence":
+            pattern = stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")"
                                  if self.special else r"(?!)")
 
-    def word(self, text: str) -> list[int]:
-        """Token ids of one word."""
-        parts, rank = [self.single[b] for b in text.encode()], self.ranks.get
-        ranks = [rank(pair, _NEVER) for pair in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) < _NEVER:
-            if len(ranks) > SHORT:
-                parts = self._merge_all(parts, ranks, least)
-                ranks = [rank(pair, _NEVER) for pair in zip(parts, parts[1:])]
-                continue
-            i = ranks.index(least)
-            parts[i:i + 2] = [self.merged[least]]
-            del ranks[i]
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), _NEVER)
-            if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), _NEVER)
-        return parts
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge rank of each pair of neighbours."""
+        key = np.where((left < 0) | (right < 0), -1, left * self.size + right)
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.order[at], _NEVER)
 
-    def _merge_all(self, parts: list[int], ranks: list[int], least: int) -> list[int]:
-        """All merges of one rank, left to right; later ranks can only be greater."""
-        out, i = [], 0
-        while i < len(parts):
-            hit = i < len(ranks) and ranks[i] == least
-            out.append(self.merged[least] if hit else parts[i])
-            i += 1 + hit
-        return out
+    def short_words(self, parts: np.ndarray) -> np.ndarray:
+        """Merge the words in the rows of ``parts``; -1 fills what a row doesn't need."""
+        done = np.full_like(parts, -1)
+        row, column = np.arange(len(parts)), np.arange(parts.shape[1])
+        ranks = np.full(parts.shape, _NEVER)
+        ranks[:, :-1] = self.ranks(parts[:, :-1], parts[:, 1:])
+        while len(row):
+            at = ranks.argmin(1)
+            least = ranks[np.arange(len(row)), at]
+            going = least < _NEVER
+            done[row[~going]] = parts[~going]
+            row, parts, ranks, at, least = (x[going] for x in (row, parts, ranks, at, least))
+            each = np.arange(len(row))
+            # Delete the boundary: what stands right of it moves left by one.
+            source = np.minimum(column + (column > at[:, None]), len(column) - 1)
+            parts = np.take_along_axis(parts, source, 1)
+            parts[:, -1] = -1
+            parts[each, at] = self.merged[least]
+            source = np.minimum(column + (column >= at[:, None]), len(column) - 1)
+            ranks = np.take_along_axis(ranks, source, 1)
+            after = np.minimum(at + 1, len(column) - 1)
+            ranks[each, at] = self.ranks(parts[each, at],
+                                         np.where(after > at, parts[each, after], -1))
+            left = np.flatnonzero(at)
+            ranks[left, at[left] - 1] = self.ranks(parts[left, at[left] - 1], parts[left, at[left]])
+        return done
+
+    def long_word(self, parts: np.ndarray) -> np.ndarray:
+        """Merge one word of any length, all pairs of the least rank at a time.
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+        A merged part only has later ranks with its neighbours, so this gives
+        the same tokens as one merge after another.
+        """
+        while len(parts) > 1:
+            ranks = self.ranks(parts[:-1], parts[1:])
+            least = ranks.min()
+            if least == _NEVER:
+                break
+            hits = np.flatnonzero(ranks == least)
+            # In a run of overlapping pairs, every second one merges.
+            run = np.flatnonzero(np.append(True, np.diff(hits) > 1))
+            place = np.arange(len(hits)) - np.repeat(run, np.diff(np.append(run, len(hits))))
+            hits = hits[place % 2 == 0]
+            parts[hits] = self.merged[least]
+            parts = np.delete(parts, hits + 1)
+        return parts
+
+    def split(self, text: str) -> list[str]:
+        """The words and special tokens of a piece of text."""
+        if self.lower:
+            text = text.strip()
+        if text.removeprefix(" ").isalpha():
+            return [self._folded(text)]
         out = []
-        for text in texts:
-            ids: list[int] = []
-            for part in self.cut.split(text):
-                if part in self.special:
-                    ids.append(self.special[part])
-                else:
-                    for word in self.words.findall(part):
-                        ids += self.word(word)
-            out.append(ids)
+        for part in self.cut.split(text):
+            out += [part] if part in self.special else self.words.findall(self._folded(part))
         return out
 
+    def _folded(self, text: str) -> str:
+        if not self.lower:
+            return text
+        text = unicodedata.normalize("NFC", text)
+        return text.lower() if "Σ" not in text else "".join(c.lower() for c in text)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and how many each text has."""
+        split = [self.split(t) for t in texts]
+        words = [w for ws in split for w in ws]
+        data, offsets = utf8(pa.array(words, pa.string()))
+        size = np.diff(offsets)
+        parts = self.inner[data]
+        parts[offsets[1:] - 1] = self.last[data[offsets[1:] - 1]]
+        ids, n = [], np.ones(len(words), np.int64)
+        kind = np.searchsorted(SHORT, size)
+        special = np.array([w in self.special for w in words], bool)
+        kind[special] = len(SHORT) + 1
+        for k, width in enumerate(SHORT):
+            rows = np.flatnonzero(kind == k)
+            table = np.full((len(rows), width + 1), -1)
+            table[np.repeat(np.arange(len(rows)), size[rows]),
+                  ranges(np.zeros(len(rows), int), size[rows])] = parts[
+                      ranges(offsets[rows], size[rows])]
+            table = self.short_words(table)
+            n[rows] = (table >= 0).sum(1)
+            ids.append((rows, table[table >= 0]))
+        for row in np.flatnonzero(kind >= len(SHORT)):
+            found = (np.array([self.special[words[row]]]) if special[row]
+                     else self.long_word(parts[offsets[row]:offsets[row + 1]].copy()))
+            n[row] = len(found)
+            ids.append((np.array([row]), found))
+        ends = np.cumsum(n)
+        out = np.empty(ends[-1] if len(ends) else 0, np.int64)
+        for rows, found in ids:
+            out[ranges(ends[rows] - n[rows], n[rows])] = found
+        first = np.append(0, np.cumsum([len(ws) for ws in split]))
+        return out, np.diff(np.append(0, ends)[first])
+
 
 @lru_cache(maxsize=2)
-def _vocabulary(path: str) -> tuple[BytePairs, PieceEncoder, np.ndarray, np.ndarray]:
-    pairs = BytePairs(path)
-    ends = np.append(0, np.cumsum([len(t) for t in pairs.texts]))
-    return pairs, PieceEncoder(pairs.encode), np.frombuffer(b"".join(pairs.texts), np.uint8), ends
+def vocabulary_of(path: str) -> BytePairs:
+    """The vocabulary of a file, read once per worker."""
+    return BytePairs(path)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
-    """Add ``ids``, the token ids of each text; an input column ``ids`` is replaced.
+@lru_cache(maxsize=2)
+def encoder(path: str) -> PieceEncoder:
+    return PieceEncoder(vocabulary_of(path).encode)
+
+
+@lru_cache(maxsize=2)
+def _spelled(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens one after another, and where each starts."""
+    texts = vocabulary_of(path).texts
+    return np.frombuffer(b"".join(texts), np.uint8), np.append(0, np.cumsum([*map(len, texts)]))
+
+
+def decoded(ids: np.ndarray, rows: np.ndarray, path: str) -> pa.Array:
+    """The text of each row of ids; bytes that are not UTF-8 become the replacement character."""
+    letters, ends = _spelled(path)
+    size = ends[ids + 1] - ends[ids]
+    texts = from_utf8(letters[ranges(ends[ids], size)], np.append(0, np.cumsum(size))[rows])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:  # ids that cut a character apart
+        return pa.array([x.as_py().decode("utf-8", "replace") for x in texts], pa.string())
+
+
+def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text",
+                 decode: bool = False) -> DataFrame:
+    """Add ``ids``, the token ids of each text; with ``decode`` also ``decoded_text``.
 
     ``vocabulary`` is the path of a byte-level BPE file that every worker can
     read.  Special tokens written in a text become their own id; none is
-    added.  A NULL or empty text has no ids; no rows give no rows.
+    added.  ``decoded_text`` is what the ids spell, which shows whether a text
+    survives the vocabulary.  A NULL or empty text has no ids; input columns of
+    the new names are replaced; no rows give no rows.
     """
-    docs = docs.drop("ids")
-    schema = StructType([*docs.schema.fields, *StructType.fromDDL("ids array<int>").fields])
+    result = StructType.fromDDL("ids array<int>" + ", decoded_text string" * decode)
+    docs = docs.drop(*result.names)
+    schema = StructType([*docs.schema.fields, *result.fields])
     arrow = to_arrow_schema(schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, text):
-                ids = lists(*_vocabulary(vocabulary)[1].rows(rows.column(text)))
-                yield from rows.append_column("ids", ids).cast(arrow).to_batches()
+            for rows in slices(batch, text, BATCH_BYTES):
+                ids, ends = encoder(vocabulary).rows(rows.column(text))
+                rows = rows.append_column("ids", lists(ids, ends))
+                if decode:
+                    rows = rows.append_column("decoded_text",
+                                              decoded(ids.astype(np.int64), ends, vocabulary))
+                yield from rows.cast(arrow).to_batches()
 
     return docs.mapInArrow(encode, schema)
 
 
 def decode_ids(tokens: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
-    """Replace the token ids by ``decoded_text``, special tokens written out.
+    """Add ``decoded_text``, what some token ids spell, special tokens written out.
 
-    Bytes that are not UTF-8 become the replacement character; NULL or no ids
-    give an empty text.
+    NULL or no ids give an empty text; no rows give no rows.
     """
-    kept = tokens.drop("decoded_text", ids)
-    schema = StructType([*kept.schema.fields, *StructType.fromDDL("decoded_text string").fields])
-    arrow, names = to_arrow_schema(schema), kept.columns
+    tokens = tokens.drop("decoded_text")
+    schema = StructType([*tokens.schema.fields, *StructType.fromDDL("decoded_text string").fields])
+    arrow = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, _, letters, ends = _vocabulary(vocabulary)
         for batch in batches:
             column = batch.column(ids)
-            token = column.flatten().to_numpy()
             rows = np.append(0, np.cumsum(column.value_lengths().fill_null(0)))
-            size = ends[token + 1] - ends[token]
-            data = letters[ranges(ends[token], size)]
-            texts = from_utf8(data, np.append(0, np.cumsum(size))[rows])
-            try:
-                texts = texts.cast(pa.string())
-            except pa.ArrowInvalid:  # ids that cut a character apart
-                texts = pa.array([x.as_py().decode("utf-8", "replace") for x in texts], pa.string())
-            yield from pa.table([*(batch.column(c) for c in names), texts],
-                                names=schema.names).cast(arrow).to_batches()
+            texts = decoded(column.flatten().to_numpy().astype(np.int64), rows, vocabulary)
+            yield from (pa.Table.from_batches([batch]).append_column("decoded_text", texts)
+                        .cast(arrow).to_batches())
 
     return tokens.mapInArrow(decode, schema)

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from silverline.llm.bpe import encoder
 from silverline.llm.textarrays import from_utf8, ranges, run_hashes, slices, utf8
-from silverline.llm.tokens import library_encoder, piece_offsets
+from silverline.llm.tokens import BATCH_BYTES, piece_offsets
 
 
 def frequent_pieces(docs: DataFrame, tokenizer: str, text: str, sample_rows: int,
@@ -31,7 +32,7 @@ def frequent_pieces(docs: DataFrame, tokenizer: str, text: str, sample_rows: int
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, BATCH_BYTES):
                 data, offsets = utf8(part.column(text))
                 if len(data):
                     pieces = from_utf8(data, piece_offsets(data, offsets)).cast(pa.string())
@@ -42,7 +43,7 @@ def frequent_pieces(docs: DataFrame, tokenizer: str, text: str, sample_rows: int
         top = total.take(pc.select_k_unstable(total, entries, [("counts_sum", "descending")]))
         pieces = top.column("values").combine_chunks()
         data, offsets = utf8(pieces)
-        _, n = library_encoder(tokenizer).pieces(pieces.to_pylist())
+        _, n = encoder(tokenizer).pieces(pieces.to_pylist())
         hashes = run_hashes(data, offsets[:-1], offsets[1:])
         yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)],
                                          names=["hash", "n"])
@@ -57,7 +58,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", sample_row
                  entries: int = 32_768) -> DataFrame:
     """Add ``n_tokens``, the number of tokens of each whole text.
 
-    ``tokenizer`` is the path of a ``tokenizers`` file that every worker can
+    ``tokenizer`` is the path of a byte-level BPE file that every worker can
     read; no special token is added, nothing is cut off.  ``sample_rows`` texts
     choose the ``entries`` pieces of the broadcast table, which never changes
     a count.  A NULL or empty text has 0 tokens; an input column ``n_tokens``
@@ -79,13 +80,13 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", sample_row
             size = cuts[rare + 1] - cuts[rare]
             coded = from_utf8(data[ranges(cuts[rare], size)], np.append(0, np.cumsum(size)))
             coded = coded.cast(pa.string()).dictionary_encode()
-            _, found = library_encoder(tokenizer).pieces(coded.dictionary.to_pylist())
+            _, found = encoder(tokenizer).pieces(coded.dictionary.to_pylist())
             n[rare] = found[coded.indices.to_numpy()]
         return n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, text):
+            for rows in slices(batch, text, BATCH_BYTES):
                 data, offsets = utf8(rows.column(text))
                 total = np.zeros(len(offsets), np.int64)
                 if len(data):

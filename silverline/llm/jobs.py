@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm.bpe import decode_ids, encode_texts
+from silverline.llm.bpe import encode_texts
 from silverline.llm.counts import count_tokens
 from silverline.llm.packing import pack_documents
 from silverline.llm.substrings import remove_repeated_passages
@@ -66,11 +66,11 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     vocabulary = tokenizer_file("byte_bpe_50k.json")
-    encoded = encode_texts(documents(spark, tables_dir, "doc_id", "text"), vocabulary).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"))
-    return decode_ids(encoded, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded_text", 256).alias("decoded_sha256"))
+    done = encode_texts(documents(spark, tables_dir, "doc_id", "text"), vocabulary, decode=True)
+    return done.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from silverline.llm.bpe import encoder
 from silverline.llm.textarrays import ranges, slices
-from silverline.llm.tokens import library_encoder, lists
+from silverline.llm.tokens import BATCH_BYTES, lists
 from silverline.session import work_dir
 
 
@@ -32,10 +33,10 @@ def tokenize(docs: DataFrame, tokenizer: str, key: str, text: str, end_id: int)
     arrow = to_arrow_schema(schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = library_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in slices(batch, text):
-                ids, offsets = encoder.rows(rows.column(text))
+            for rows in slices(batch, text, BATCH_BYTES):
+                ids, offsets = encoder(tokenizer).rows(rows.column(text))
                 n = np.diff(offsets)
                 ends = np.cumsum(n + 1)
                 closed = np.full(ends[-1], end_id, np.int32)
@@ -52,7 +53,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
                    end_id: int = 1, length: int = 2048) -> DataFrame:
     """Cut the stream of all documents' tokens into sequences of ``length``.
 
-    ``tokenizer`` is the path of a ``tokenizers`` file that every worker can
+    ``tokenizer`` is the path of a byte-level BPE file that every worker can
     read.  Returns one row per piece of a document that lies in one sequence:
     the key, start (its place in the document), length, ids, doc_tokens,
     sequence_id, offset (its place in the sequence) and continues (whether the

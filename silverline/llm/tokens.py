@@ -1,26 +1,31 @@
-"""Encode texts with a public tokenizer, one distinct piece of text at a time.
+"""Encode texts one distinct piece at a time.
 
-Texts are cut where white space begins.  No token spans such a cut, so the
-tokens of a text are those of its pieces, and each distinct piece is encoded
-once per worker.
+Texts are cut where white space or a punctuation mark follows a word.  No
+token spans such a cut, so the tokens of a text are those of its pieces, and a
+worker encodes each distinct piece once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
 from silverline.llm.textarrays import _SPACE, from_utf8, ranges, utf8
 
+#: Text bytes encoded at once: more text repeats more pieces.
+BATCH_BYTES = 2 << 20
 #: Distinct pieces that a worker remembers before it starts afresh.
 CACHE_PIECES = 400_000
 
+_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+
 
 def piece_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where pieces start: at each row and at ASCII white space after anything but white space."""
+    """Where pieces start: at each row, at ASCII white space after anything but
+    white space, and at a punctuation mark after an ASCII letter."""
     space = _SPACE[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = space[1:] & ~space[:-1]
@@ -29,6 +34,7 @@ def piece_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut[2:-1] &= ~((two == 0xC2) & np.isin(data[1:-1], (0x85, 0xA0)))
     lead = three.astype(np.uint16) << 8 | data[1:-2]
     cut[3:-1] &= ~np.isin(lead, (0xE19A, 0xE280, 0xE281, 0xE380))
+    cut[1:-1] |= _MARK[data[1:]] & _LETTER[data[:-1]]
     cut[offsets] = True
     return np.flatnonzero(cut)
 
@@ -36,10 +42,11 @@ def piece_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Encodes rows of text through a bounded cache of pieces.
 
-    ``encode`` gives the token ids of each of some strings.
+    ``encode`` gives the token ids of some strings one after another, and how
+    many each string has.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode, self.known = encode, {}
 
     def pieces(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,8 +54,10 @@ class PieceEncoder:
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
         new = [p for p in distinct if p not in self.known]
-        for piece, ids in zip(new, self.encode(new), strict=True):
-            self.known[piece] = np.array(ids, np.uint32).tobytes()
+        if new:
+            ids, n = self.encode(new)
+            raw, ends = ids.astype(np.uint32).tobytes(), (4 * np.cumsum(n)).tolist()
+            self.known.update(zip(new, map(raw.__getitem__, map(slice, [0, *ends], ends))))
         found = [self.known[p] for p in distinct]
         return (np.frombuffer(b"".join(found), np.uint32),
                 np.fromiter(map(len, found), np.int64, len(found)) // 4)
@@ -67,18 +76,6 @@ class PieceEncoder:
                 ends[np.searchsorted(cuts, offsets)])
 
 
-@lru_cache(maxsize=4)
-def library_encoder(path: str) -> PieceEncoder:
-    """Encoder of a ``tokenizers`` file, without special tokens added, truncation or padding."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return PieceEncoder(lambda texts: [
-        x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-
-
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An integer list column from all values and row offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
