@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from silverline.llm.bpe import encode_texts
 from silverline.llm.counts import count_tokens
+from silverline.llm.exact import mark_duplicates
+from silverline.llm.outliers import reject_outliers, text_statistics
 from silverline.llm.packing import pack_documents
 from silverline.llm.substrings import remove_repeated_passages
 from silverline.llm.suffixes import remove_earlier_passages
@@ -80,3 +82,19 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are equal up to white space, and which of them stays."""
+    return mark_duplicates(documents(spark, tables_dir, "doc_id", "text"), whole=False).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the quality rules."""
+    stats = text_statistics(documents(spark, tables_dir, "doc_id", "text", "lang", "source"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    rows = stats.drop("text").withColumn("passed", ~failed)
+    return reject_outliers(rows).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~F.col("passed")).alias("base_failed"), "kept", "distance")
