@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from silverline.llm.bpe import encode_texts
 from silverline.llm.counts import count_tokens
 from silverline.llm.exact import mark_duplicates
+from silverline.llm.neardups import near_duplicates
 from silverline.llm.outliers import reject_outliers, text_statistics
 from silverline.llm.packing import pack_documents
 from silverline.llm.substrings import remove_repeated_passages
@@ -98,3 +99,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reject_outliers(rows).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~F.col("passed")).alias("base_failed"), "kept", "distance")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_duplicates(documents(spark, tables_dir, "doc_id", "text"))
