@@ -21,6 +21,7 @@ from silverline.llm.exact import mark_duplicates
 from silverline.llm.neardups import near_duplicates
 from silverline.llm.outliers import reject_outliers, text_statistics
 from silverline.llm.packing import pack_documents
+from silverline.llm.quality import score_quality
 from silverline.llm.substrings import remove_repeated_passages
 from silverline.llm.suffixes import remove_earlier_passages
 
@@ -104,3 +105,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_duplicates(documents(spark, tables_dir, "doc_id", "text"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good each document is by the weakly supervised scorer, and whether it stays."""
+    return score_quality(documents(spark, tables_dir, "doc_id", "text")).drop("text")
