@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from silverline.llm.bpe import encode_texts
 from silverline.llm.counts import count_tokens
 from silverline.llm.exact import mark_duplicates
+from silverline.llm.kneserney import score_texts, train
 from silverline.llm.neardups import near_duplicates
 from silverline.llm.outliers import reject_outliers, text_statistics
 from silverline.llm.packing import pack_documents
@@ -110,3 +111,10 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How good each document is by the weakly supervised scorer, and whether it stays."""
     return score_quality(documents(spark, tables_dir, "doc_id", "text")).drop("text")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    docs = documents(spark, tables_dir, "doc_id", "text").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False)))
+    return score_texts(docs, train(docs.filter("NOT held_out"))).drop("text")
