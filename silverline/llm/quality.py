@@ -125,7 +125,7 @@ def score_quality(docs: DataFrame, text: str = "text", sample_rows: int = 4000,
     # At most three votes to the power of the number of rules.
     counted = (docs.select(text).mapInArrow(vote, "votes array<long>")
                .groupBy("votes").count().toPandas())
-    patterns = np.array(counted["votes"].tolist()).reshape(-1, len(RULES))
+    patterns = np.array(counted["votes"].tolist(), int).reshape(-1, len(RULES))
     total = counted["count"].sum()
     truth = vote_posteriors(patterns, counted["count"].to_numpy(float))
     truth = {tuple(p): g for p, g in zip(patterns.tolist(), truth)}
