@@ -29,6 +29,9 @@ from silverline.llm.textarrays import (
 #: Hashed trigram features; the votes (3 values each) follow them.
 BUCKETS = 1024
 SPLIT = 3
+#: How often a rule is expected to say bad, good and nothing about a good
+#: document, and about one with the flaw that it looks for.
+GOOD, FLAWED = (0.001, 0.9, 0.099), (0.9, 0.01, 0.09)
 
 
 #: Each rule's measure, up to where it says good, and from where it says bad.
@@ -70,14 +73,19 @@ def vote_posteriors(patterns: np.ndarray, counts: np.ndarray, steps: int = 100)
     Expectation maximisation estimates how often each rule votes each way on
     each kind, taking the rules as independent given the kind; it starts by
     trusting every vote against a text.  Separate flaws matter because rules
-    that look for one say nothing about another.
+    that look for one say nothing about another.  GOOD and FLAWED hold the
+    estimates down, as if as many more documents had been seen: otherwise a
+    flaw that one rule alone finds could pass for a habit of good texts.
     """
     one = np.eye(3)[patterns]  # pattern, rule, vote
     kind = np.vstack([~(patterns == 0).any(1), (patterns == 0).T]).astype(float)
     kind /= kind.sum(0)
+    own = np.arange(patterns.shape[1])
     for _ in range(steps):
         weight = kind * counts
         seen = np.einsum("kp,prv->krv", weight, one) + 0.1
+        seen[0] += counts.sum() * np.array(GOOD)
+        seen[own + 1, own] += counts.sum() * np.array(FLAWED)
         chance = np.log(seen / seen.sum(2, keepdims=True))
         score = np.einsum("prv,krv->kp", one, chance) + np.log(weight.sum(1) + 0.1)[:, None]
         kind = np.exp(score - score.max(0, initial=-np.inf))
