@@ -125,6 +125,7 @@ def _mapped(path: str) -> tuple[np.ndarray, np.ndarray] | None:
 
 def _store(path: str, keys: np.ndarray, values: np.ndarray) -> None:
     """Write both arrays; a repeated task replaces them as a whole."""
+    values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
     for name, array in (("values", values), ("keys", keys)):
         own = f"{path}.{name}.{uuid.uuid4().hex}"
         with open(own, "wb") as file:
@@ -194,7 +195,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         """Write a range of words or pairs; pairs go on to be counted by either word."""
         kind, part, keys, n = merge(table)
         os.makedirs(folder, exist_ok=True)
-        _store(f"{folder}/{('word', 'pair')[kind]}-{part}", keys, n.astype(np.uint32))
+        _store(f"{folder}/{('word', 'pair')[kind]}-{part}", keys, n)
         if not kind:
             return _noted([0, len(keys), int(n.sum())], [])
         plain = unmixed(keys)
@@ -211,9 +212,9 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         found = {int(k): merge(table.filter(pa.array(kinds == k)))[2:] for k in np.unique(kinds)}
         keys, n = found.get(2, (np.empty(0, np.uint64),) * 2)
         if len(keys):
-            _store(f"{folder}/next-{part}", keys, n.astype(np.uint32))
+            _store(f"{folder}/next-{part}", keys, n)
         if 3 in found:
-            context, values = found[3][0], np.zeros((len(found[3][0]), 4), np.uint32)
+            context, values = found[3][0], np.zeros((len(found[3][0]), 4), np.int64)
             for k in range(4):
                 if 3 + k in found:
                     values[np.searchsorted(context, found[3 + k][0]), k] = found[3 + k][1]
@@ -222,7 +223,10 @@ def train(docs: DataFrame, text: str = "text") -> Model:
                         names=["name", "numbers"])
 
     counted = docs.select(text).mapInArrow(count, packed)
-    stored = counted.groupBy("kind", "part").applyInArrow(store, packed).checkpoint()
+    # Written as Parquet, which compresses the packed counts; a checkpoint would not.
+    between = work_dir(docs.sparkSession, "word-counts")
+    counted.groupBy("kind", "part").applyInArrow(store, packed).write.parquet(between)
+    stored = docs.sparkSession.read.parquet(between)
     # One short row per range.
     notes = [np.frombuffer(x, "<i8").tolist() for x in
              stored.filter("kind = -1").select("keys").toArrow().column("keys").to_pylist()]
