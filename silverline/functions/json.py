@@ -15,8 +15,14 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse_json_or_null(text: Column) -> Column:
-    """A VARIANT for valid JSON text, NULL otherwise."""
-    return F.try_parse_json(text)
+    """A VARIANT for text that is exactly one JSON value, NULL otherwise.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array: text behind the value then makes it invalid.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_json_object(v: Column) -> Column:

@@ -27,7 +27,8 @@ def form_decode(c: Column | str) -> Column:
     A key with an invalid escape is returned exactly as given.
     """
     c = _col(c)
-    return F.coalesce(F.try_url_decode(c), c)
+    broken = c.rlike("%(?![0-9A-Fa-f]{2})")
+    return F.when(broken, c).otherwise(F.coalesce(F.try_url_decode(F.when(~broken, c)), c))
 
 
 def base_name(path: Column | str) -> Column:

@@ -41,5 +41,7 @@ def run_id_from_time(ts: Column | str) -> Column:
 
 def strict_timestamp(c: Column | str, fmt: str = ORDER_TIME_FORMAT) -> Column:
     """Parse text as a UTC time in exactly ``fmt``; anything else is NULL, never an error."""
-    parsed = F.try_to_timestamp(_col(c), F.lit(fmt))
+    # The parser also takes signed years of any length, which are longer.
+    text = F.when(F.length(_col(c)) == len(fmt), _col(c))
+    parsed = F.try_to_timestamp(text, F.lit(fmt))
     return F.from_utc_timestamp(parsed, F.current_timezone())

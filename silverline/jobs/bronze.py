@@ -50,8 +50,8 @@ def read_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed order files read by their own type, with the whole-file JSON fallback."""
-    files = _order_files(spark, tables_dir).filter(
-        landed.extension("file_path").isin(*landed.FILE_TYPES))
+    files = _order_files(spark, tables_dir)
+    landed.check_extensions(files)
     return landed.read_raw(files)
 
 

@@ -13,7 +13,7 @@ from silverline.operators import marts
 from silverline.operators.curate import fact_sales as fact_op
 from silverline.plans import gold
 from silverline.session import work_dir
-from silverline.sinks.files import overwrite_partitions
+from silverline.sinks.files import overwrite_partitions, stored
 from silverline.sources.tables import read_table
 
 DIM_STATE = "product_dim_state"
@@ -27,13 +27,15 @@ def gold_base(spark: SparkSession, tables_dir: str, run_id: str = defaults.RUN_I
 def daily_product_sales(spark: SparkSession, tables_dir: str,
                         run_id: str = defaults.RUN_ID) -> DataFrame:
     """Daily orders, units and revenue per product."""
-    return marts.daily_product_sales(gold_base(spark, tables_dir, run_id), run_id)
+    mart = marts.daily_product_sales(gold_base(spark, tables_dir, run_id), run_id)
+    return stored(mart, work_dir(spark, "daily-product-sales"), ["order_date"])
 
 
 def category_sales(spark: SparkSession, tables_dir: str,
                    run_id: str = defaults.RUN_ID) -> DataFrame:
     """Daily orders, units and revenue per category."""
-    return marts.category_sales(gold_base(spark, tables_dir, run_id), run_id)
+    mart = marts.category_sales(gold_base(spark, tables_dir, run_id), run_id)
+    return stored(mart, work_dir(spark, "category-sales"), ["order_date"])
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,12 +45,12 @@ def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates with sales, with year, month and quarter."""
-    return marts.dim_date(gold_base(spark, tables_dir))
+    return stored(marts.dim_date(gold_base(spark, tables_dir)), work_dir(spark, "dim-date"))
 
 
 def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales fact at order grain."""
-    return fact_op(gold_base(spark, tables_dir))
+    return stored(fact_op(gold_base(spark, tables_dir)), work_dir(spark, "fact-sales"), ["order_date"])
 
 
 def distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:

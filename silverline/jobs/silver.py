@@ -13,6 +13,7 @@ from silverline.operators.marts import unmatched_products as unmatched_op
 from silverline.plans import silver
 from silverline.schemas import CURATED_ORDER
 from silverline.session import work_dir
+from silverline.sinks.files import stored
 from silverline.sources.tables import read_table
 
 ORDER_ROWS = "order_rows"
@@ -63,8 +64,9 @@ def valid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_orders(spark: SparkSession, tables_dir: str,
                     run_id: str = defaults.RUN_ID) -> DataFrame:
     """Quarantined orders with reason and lineage."""
-    return quarantine_ops.quarantine(validated(spark, tables_dir),
+    rows = quarantine_ops.quarantine(validated(spark, tables_dir),
                                      quarantine_ops.ORDER_PAYLOAD, run_id)
+    return stored(rows, work_dir(spark, "rejected-orders"), ["load_date"], append=True)
 
 
 def clean_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,8 +77,9 @@ def clean_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_products(spark: SparkSession, tables_dir: str,
                       run_id: str = defaults.RUN_ID) -> DataFrame:
     """Quarantined incomplete product rows."""
-    return quarantine_ops.quarantine(silver.label_products(_products(spark, tables_dir)),
+    rows = quarantine_ops.quarantine(silver.label_products(_products(spark, tables_dir)),
                                      quarantine_ops.PRODUCT_PAYLOAD, run_id)
+    return stored(rows, work_dir(spark, "rejected-products"), ["load_date"], append=True)
 
 
 def keep_first_products(spark: SparkSession, tables_dir: str) -> DataFrame:

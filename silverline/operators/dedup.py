@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from silverline.session import ensure_checkpoint_dir
+
 # Arrival order of bronze rows: load day, file, ingestion time.
 ARRIVAL_ORDER = ("load_date", "source_file_name", "ingestion_timestamp")
 # Payload columns that break ties between rows of one file.
@@ -45,6 +47,10 @@ def _global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str) ->
                 .withColumn("_row_id", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright("_row_id", _LOCAL_BITS))
                 .withColumn("_local", F.col("_row_id").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    # Offsets and positions must come from one shuffle: a second one would
+    # sample other range bounds.
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = numbered.checkpoint()
     # One row per partition: a bounded table, safe to broadcast.
     offsets = (numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
                .withColumn("_offset", F.coalesce(

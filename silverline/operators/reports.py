@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverline.functions.json import is_json_object, json_double, json_long, json_string
+from silverline.functions.json import parse_json_or_null, is_json_object, json_double, json_long, json_string
 from silverline.operators.audit import COUNT_COLUMNS
 from silverline.schemas import ANALYSIS_FIELDS
 
@@ -26,7 +26,7 @@ def latest_by(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
 
 def parse_audit_document(body: Column) -> list[Column]:
     """Typed audit fields of a JSON body (counts integers, score a number)."""
-    v = F.try_parse_json(body)
+    v = parse_json_or_null(body)
     return [
         json_string(v, "pipeline_run_id").alias("pipeline_run_id"),
         *[json_long(v, c).alias(c) for c in COUNT_COLUMNS],
@@ -99,11 +99,11 @@ def parse_analyses(responses: DataFrame) -> DataFrame:
     element has a string text.  BAD_ANALYSIS: that text, trimmed, is not a JSON
     object.  OK otherwise; fields are read as text, missing ones NULL.
     """
-    v = F.try_parse_json(F.col("response"))
+    v = parse_json_or_null(F.col("response"))
     text = F.when(is_json_object(v), json_string(
         F.try_variant_get(v, "$.content[0]", "variant"), "text"))
     parsed = responses.withColumn("_text", text).withColumn(
-        "_analysis", F.try_parse_json(F.regexp_replace(F.col("_text"), r"^\s+|\s+$", "")))
+        "_analysis", parse_json_or_null(F.regexp_replace(F.col("_text"), r"^\s+|\s+$", "")))
     ok = is_json_object(F.col("_analysis"))
     status = (F.when(F.col("_text").isNull(), F.lit("BAD_RESPONSE"))
               .when(~ok, F.lit("BAD_ANALYSIS")).otherwise(F.lit("OK")))

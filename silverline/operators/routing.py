@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverline.functions.json import is_json_object, json_string
+from silverline.functions.json import parse_json_or_null, is_json_object, json_string
 from silverline.functions.text import form_decode
 from silverline.functions.time import run_id_from_time
 from silverline.schemas import WORK_ITEM_FIELDS
@@ -97,7 +97,7 @@ def parse_work_items(messages: DataFrame, body_col: str = "body") -> DataFrame:
     Well formed: a JSON object whose source_file_path and pipeline_run_id are
     strings.  The execution name is the MD5 of the path followed by the run id.
     """
-    v = F.try_parse_json(F.col(body_col))
+    v = parse_json_or_null(F.col(body_col))
     parsed = messages.withColumn("_v", v)
     fields = {name: json_string(F.col("_v"), name) for name in WORK_ITEM_FIELDS}
     parsed = parsed.withColumns(fields)

@@ -46,7 +46,11 @@ def write_bronze_tables(files: DataFrame, targets: dict[str, str], run_id: str,
                         load_date_mode: str = "FROM_PATH",
                         load_date: dt.date | str | None = None,
                         rebuild: bool = False) -> dict[str, DataFrame]:
-    """Write orders and products bronze; append, or replace with ``rebuild``."""
+    """Write orders and products bronze; append, or replace with ``rebuild``.
+
+    A file of an unknown type in either entity's folder fails the run before any write.
+    """
+    landed.check_extensions(files.filter(landed.entity_of("file_path").isNotNull()))
     out = {e: build_bronze(files, e, run_id, now, load_date_mode, load_date) for e in ENTITIES}
     for entity, rows in out.items():
         if rebuild:

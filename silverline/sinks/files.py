@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -41,6 +42,21 @@ def overwrite_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def stored(df: DataFrame, path: str, by: Sequence[str] = (), append: bool = False) -> DataFrame:
+    """Write a table and return what is stored there.
+
+    Partitions present in ``df`` are replaced, or added to with ``append``; a
+    table without partitions is replaced whole.
+    """
+    if append:
+        append_partitioned(df, path, by)
+    elif by:
+        overwrite_partitions(df, path, by)
+    else:
+        overwrite_snapshot(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 ENTITIES = ("orders", "products")
 
 
@@ -60,6 +76,7 @@ def write_run_documents(docs: DataFrame, path: str, key: str = "pipeline_run_id"
     ``docs`` must hold one row per key; each key is its own partition folder, so
     a rewrite of one run leaves every other run's document in place.
     """
-    (docs.repartition(key).write.mode("overwrite")
+    # The folder is named by a copy, so the document itself keeps its run id.
+    (docs.withColumn("document", F.col(key)).repartition(key).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).json(path))
+     .partitionBy("document").json(path))

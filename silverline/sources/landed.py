@@ -41,6 +41,14 @@ def check_file_type(file_type: str) -> str:
     return kind
 
 
+def check_extensions(files: DataFrame) -> None:
+    """Fail if a landed file has a type that no reader knows, before anything is read."""
+    unknown = files.filter(~F.coalesce(extension("file_path").isin(*FILE_TYPES), F.lit(False)))
+    found = unknown.select("file_path").first()
+    if found:
+        raise ValueError(f"unsupported file type: {found[0]!r}; expected one of {FILE_TYPES}")
+
+
 def read_json_lines(files: DataFrame, schema: StructType = RAW_ORDER) -> DataFrame:
     """One row per non-empty line, keeping unparseable lines in ``corrupt_record``."""
     return parsing.parse_json_lines(parsing.lines_of(files), schema)

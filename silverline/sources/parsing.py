@@ -19,11 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from silverline.functions.json import is_json_object, json_double, json_long, json_string
+from silverline.functions.json import (
+    is_json_object,
+    json_double,
+    json_long,
+    json_string,
+    parse_json_or_null,
+)
 
 CORRUPT = "corrupt_record"
 # A CSV field: a double-quoted value (quotes doubled inside) or a run of non-commas.
-_CSV_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
+_CSV_FIELD = ',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 # Whole-text patterns of the two CSV measures.
 _CSV_INTEGER = r"^[+-]?[0-9]+$"
 _CSV_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -64,7 +70,7 @@ def parse_json_lines(lines: DataFrame, schema: StructType, path_col: str = "file
                      line_col: str = "line", carry: Sequence[str] = ()) -> DataFrame:
     """One row per line: a JSON object's typed fields, else a corrupt row."""
     parsed = lines.select(path_col, *carry, line_col,
-                          F.try_parse_json(F.col(line_col)).alias("_v"))
+                          parse_json_or_null(F.col(line_col)).alias("_v"))
     return _object_rows(parsed, "_v", F.col(line_col), schema, path_col, carry)
 
 
@@ -96,7 +102,7 @@ def parse_json_documents(files: DataFrame, schema: StructType, path_col: str = "
 def has_json_object_line(content: Column) -> Column:
     """True when at least one line of the text is a JSON object."""
     return F.exists(F.split(content, "\n"),
-                    lambda line: (line != "") & is_json_object(F.try_parse_json(line)))
+                    lambda line: (line != "") & is_json_object(parse_json_or_null(line)))
 
 
 def parse_json_with_fallback(files: DataFrame, schema: StructType, path_col: str = "file_path",
@@ -130,13 +136,13 @@ def parse_csv(files: DataFrame, schema: StructType, path_col: str = "file_path",
               content_col: str = "content", carry: Sequence[str] = ()) -> DataFrame:
     """CSV files with a header line, matched to ``schema`` by column name.
 
-    Absent columns and empty fields are NULL.  Integers and decimals must be
+    Absent columns, empty fields and fields that a short row lacks are NULL.  Integers and decimals must be
     written as such or they are NULL; text columns keep their exact text.
     """
     lines = F.split(F.col(content_col), "\n")
     with_header = files.select(
         path_col, *carry,
-        _csv_fields(F.regexp_replace(F.element_at(lines, 1), "\r$", "")).alias("_header"),
+        _csv_fields(F.regexp_replace(F.element_at(lines, 1), "^\ufeff|\r$", "")).alias("_header"),
         F.posexplode(lines).alias("_pos", "_line"))
     rows = (with_header.filter(F.col("_pos") > 0)
             .withColumn("_line", F.regexp_replace("_line", "\r$", ""))
@@ -145,7 +151,7 @@ def parse_csv(files: DataFrame, schema: StructType, path_col: str = "file_path",
     out = []
     for field in schema.fields:
         idx = F.array_position(F.col("_header"), F.lit(field.name)).cast("int")
-        text = F.when(idx > 0, F.element_at(F.col("_fields"), idx))
+        text = F.when(idx > 0, F.get(F.col("_fields"), idx - 1))
         text = F.when(text != "", text)
         if isinstance(field.dataType, LongType):
             value = F.when(text.rlike(_CSV_INTEGER), text.try_cast("long"))
