@@ -124,7 +124,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     they occur when candidates are sought.
 
     In each band, documents are compared with one member, not with each other;
-    then members of classes that are still apart are compared with another one,
+    then members of classes that are still apart are compared with four others,
     until a round finds no link.  Equal shingle sets are one class without any
     comparison.  A NULL or blank text is a class of its own; no rows give no rows.
     """
@@ -138,23 +138,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     sets = _sets(docs.join(chosen, F.col(key).eqNullSafe(F.col("_one")), "left_semi"), text, width)
     sets = sets.dropDuplicates(["_node"]).checkpoint()
 
-    shared, links, roots, step = shared.drop("_one"), None, None, 0
+    shared = shared.drop("_one")
+    roots = connected_components(_verified(_best_heads(shared), sets, similarity))
+    step = 0
     while True:
-        # The first two rounds share a choice: the best candidate first, then the rest.
-        chance = F.xxhash64("_node", F.lit(max(step, 1)))
-        heads = shared.groupBy("band").agg(F.min_by("_node", chance).alias("b"))
-        pairs = (shared.join(heads, "band").filter("_node != b")
-                 .groupBy(F.col("_node").alias("a"), "b").agg(F.count(F.lit(1)).alias("_n")))
-        if step == 0:
-            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("_n", "b")).alias("b"))
-        else:
-            pairs = _apart(pairs, roots)
-        found = _verified(pairs.select("a", "b"), sets, similarity).checkpoint()
-        if step > 0 and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        roots = connected_components(links)
         step += 1
+        found = _verified(_heads_apart(shared, roots, step), sets, similarity).checkpoint()
+        if found.isEmpty():
+            break
+        roots = connected_components(found.union(roots.select("node", "root")))
     placed = (signed.join(roots.withColumnRenamed("node", "_node"), "_node", "left")
               .withColumn("_root", F.coalesce("root", "_node")))
     classes = placed.filter("_root IS NOT NULL").groupBy("_root").agg(
@@ -164,9 +156,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         F.coalesce("class_size", F.lit(1).cast("long")).alias("class_size"))
 
 
-def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose ends are not connected yet."""
-    for end in ("a", "b"):
-        own = roots.select(F.col("node").alias(end), F.col("root").alias(f"_{end}"))
-        pairs = pairs.join(own, end, "left").withColumn(f"_{end}", F.coalesce(f"_{end}", end))
-    return pairs.filter("_a != _b").select("a", "b")
+def _best_heads(shared: DataFrame) -> DataFrame:
+    """Each node with the head that it shares most bands with; a band's head is any one member."""
+    heads = shared.groupBy("band").agg(F.min_by("_node", F.xxhash64("_node")).alias("b"))
+    pairs = (shared.join(heads, "band").filter("_node != b")
+             .groupBy(F.col("_node").alias("a"), "b").agg(F.count(F.lit(1)).alias("_n")))
+    return pairs.groupBy("a").agg(F.max_by("b", F.struct("_n", "b")).alias("b"))
+
+
+def _heads_apart(shared: DataFrame, roots: DataFrame, step: int) -> DataFrame:
+    """Pairs of nodes not connected yet: each with four members of a band that still holds several classes.
+
+    Two of them are of the band's outermost classes, two are any.
+    """
+    placed = (shared.join(roots.withColumnRenamed("node", "_node"), "_node", "left")
+              .select("band", "_node", F.coalesce("root", "_node").alias("_root")))
+    member, chance = F.struct("_node", "_root"), F.xxhash64("_node", F.lit(step))
+    heads = placed.groupBy("band").agg(
+        F.min_by(member, F.struct("_root", chance)).alias("_low"),
+        F.max_by(member, F.struct("_root", chance)).alias("_high"),
+        F.min_by(member, chance).alias("_any"), F.max_by(member, chance).alias("_other"))
+    heads = heads.filter("_low._root != _high._root").select(
+        "band", F.explode(F.array_distinct(F.array("_low", "_high", "_any", "_other"))).alias("_head"))
+    return (placed.join(heads, "band").filter("_root != _head._root")
+            .select(F.least("_node", "_head._node").alias("a"),
+                    F.greatest("_node", "_head._node").alias("b")).distinct())
