@@ -4,7 +4,9 @@ Shingles arrive in order of exponential waiting times that depend on their
 weight; each register of a signature keeps its first arrival, and a document
 stops once no later arrival can matter.  Two signatures agree in a register
 with the probability Jaccard similarity of the weighted shingles.  Documents
-that share a band of registers are compared by their true shingle sets.
+that share a band of registers are compared by their true shingle sets: first
+with a few members of the band, which gathers large groups cheaply, then all
+that are still apart by an exact join on their rarest shingles.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from silverline.llm.textarrays import mixed, run_hashes, slices, utf8, words
 #: Bands of a signature and registers of a band.  Two documents of similarity
 #: 0.8 share no band in 2 of a million cases.
 BANDS, ROWS = 25, 4
+#: Bits of a shingle hash that its estimated frequency is counted by.
+COUNTER_BITS = 20
 _MIX = mixed(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -123,9 +127,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     class_id is its smallest key.  ``weighted`` lets shingles count as often as
     they occur when candidates are sought.
 
-    In each band, documents are compared with one member, not with each other;
-    then members of classes that are still apart are compared with four others,
-    until a round finds no link.  Equal shingle sets are one class without any
+    In each band, documents are compared with one member, then those still
+    apart with four others; an exact join finds every link that is left between
+    documents of a band.  Equal shingle sets are one class without any
     comparison.  A NULL or blank text is a class of its own; no rows give no rows.
     """
     signed = _signed(docs, key, text, width, weighted).checkpoint()
@@ -140,13 +144,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     shared = shared.drop("_one")
     roots = connected_components(_verified(_best_heads(shared), sets, similarity))
-    step = 0
-    while True:
-        step += 1
-        found = _verified(_heads_apart(shared, roots, step), sets, similarity).checkpoint()
-        if found.isEmpty():
-            break
-        roots = connected_components(found.union(roots.select("node", "root")))
+    for links in (_heads_apart, _rare_pairs_apart):
+        found = _verified(links(shared, roots, sets, similarity), sets, similarity).checkpoint()
+        if not found.isEmpty():
+            roots = connected_components(found.union(roots.select("node", "root")))
     placed = (signed.join(roots.withColumnRenamed("node", "_node"), "_node", "left")
               .withColumn("_root", F.coalesce("root", "_node")))
     classes = placed.filter("_root IS NOT NULL").groupBy("_root").agg(
@@ -164,14 +165,19 @@ def _best_heads(shared: DataFrame) -> DataFrame:
     return pairs.groupBy("a").agg(F.max_by("b", F.struct("_n", "b")).alias("b"))
 
 
-def _heads_apart(shared: DataFrame, roots: DataFrame, step: int) -> DataFrame:
+def _placed(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """(band, _node, _root): the members of each band and their classes so far."""
+    return (shared.join(roots.withColumnRenamed("node", "_node"), "_node", "left")
+            .select("band", "_node", F.coalesce("root", "_node").alias("_root")))
+
+
+def _heads_apart(shared: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs of nodes not connected yet: each with four members of a band that still holds several classes.
 
     Two of them are of the band's outermost classes, two are any.
     """
-    placed = (shared.join(roots.withColumnRenamed("node", "_node"), "_node", "left")
-              .select("band", "_node", F.coalesce("root", "_node").alias("_root")))
-    member, chance = F.struct("_node", "_root"), F.xxhash64("_node", F.lit(step))
+    placed = _placed(shared, roots)
+    member, chance = F.struct("_node", "_root"), F.xxhash64("_node", F.lit(1))
     heads = placed.groupBy("band").agg(
         F.min_by(member, F.struct("_root", chance)).alias("_low"),
         F.max_by(member, F.struct("_root", chance)).alias("_high"),
@@ -181,3 +187,74 @@ def _heads_apart(shared: DataFrame, roots: DataFrame, step: int) -> DataFrame:
     return (placed.join(heads, "band").filter("_root != _head._root")
             .select(F.least("_node", "_head._node").alias("a"),
                     F.greatest("_node", "_head._node").alias("b")).distinct())
+
+
+def _rare_pairs_apart(shared: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of nodes not connected yet, among them all that are similar enough and share a band.
+
+    Two sets of that similarity have a shingle in common among the rarest of
+    each, so only those are joined.  The smaller set needs fewer of them: in
+    texts that share a template but are not similar enough, none is of the
+    template.  Members of a shingle's largest class never meet each other.
+    """
+    placed = _placed(shared, roots)
+    mixed_bands = placed.groupBy("band").agg(
+        F.min("_root").alias("_low"), F.max("_root").alias("_high")).filter("_low != _high")
+    apart = placed.join(mixed_bands, "band", "left_semi").select("_node", "_root").distinct()
+    apart = sets.join(apart, "_node").checkpoint()
+    rare = _rarest(apart, similarity)
+    # The class with most rows of each shingle that several classes have.
+    classes = rare.groupBy("item", "_root").agg(F.count(F.lit(1)).alias("_n"), F.max("short").alias("_short"))
+    main = classes.groupBy("item").agg(
+        F.max_by("_root", F.struct("_n", "_root")).alias("_main"), F.count(F.lit(1)).alias("_classes"),
+        F.max("_short").alias("_short")).filter("_classes > 1 AND _short").select("item", "_main")
+    rare = rare.join(main, "item").withColumn("_own", F.col("_root") == F.col("_main")).drop("_main").checkpoint()
+    sides = F.when(F.col("_own"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    row = F.struct("_node", "_root", "size", "left")
+    one = rare.filter("short").select("item", F.explode(sides).alias("_own"), row.alias("x"))
+    pairs = one.join(rare.select("item", "_own", row.alias("y")), ["item", "_own"])
+    common = similarity / (1 + similarity) * (F.col("x.size") + F.col("y.size")) - 1e-6
+    return (pairs.filter("x._root != y._root AND (x.size, x._node) < (y.size, y._node)")
+            .filter(F.least("x.left", "y.left") >= common)
+            .select(F.col("x._node").alias("a"), F.col("y._node").alias("b")).distinct())
+
+
+def _rarest(sets: DataFrame, similarity: float) -> DataFrame:
+    """(_node, _root, item, size, left, short): the rarest shingles of each set.
+
+    ``left`` counts the shingles of the set from this one on, and ``short``
+    marks those that suffice when the other set is no smaller.  Frequencies are
+    counted by hash prefix; they only order the shingles, alike in every set.
+    """
+    shift = np.uint32(32 - COUNTER_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            items = batch.column("items").flatten().to_numpy().view(np.uint32)
+            total += np.bincount(items >> shift, minlength=len(total))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
+
+    counted = (sets.select("items").mapInArrow(count, "at long, n long")
+               .groupBy("at").agg(F.sum("n").alias("n")).toArrow())
+    often = np.zeros(1 << COUNTER_BITS, np.int64)
+    often[counted.column("at").to_numpy()] = counted.column("n").to_numpy()
+    often = sets.sparkSession.sparkContext.broadcast(often)
+    schema = StructType.fromDDL("_node long, _root long, item int, size int, left int, short boolean")
+    arrow = to_arrow_schema(schema)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                x = np.unique(batch.column("items")[k].values.to_numpy().view(np.uint32))
+                x, n = x[np.argsort(often.value[x >> shift], kind="stable")], len(x)
+                x = x[:n - int(np.ceil(similarity * n - 1e-6)) + 1]
+                at = np.arange(len(x))
+                short = at <= n - np.ceil(2 * similarity / (1 + similarity) * n - 1e-6)
+                own = [pa.array(np.full(len(x), batch.column(c)[k].as_py())) for c in ("_node", "_root")]
+                yield from pa.table([*own, pa.array(x.view(np.int32)), pa.array(np.full(len(x), n)),
+                                     pa.array(n - at), pa.array(short)],
+                                    names=schema.names).cast(arrow).to_batches()
+
+    return sets.mapInArrow(choose, schema)

@@ -118,6 +118,23 @@ def test_near_duplicates(docs):
     assert all(classes[k] == k for k in alone)
 
 
+def test_near_duplicates_within_a_template(spark):
+    # Two texts of a pair have similarity 0.81, any others 0.72.
+    some = random.Random(1)
+    fresh = lambda n: " ".join(f"w{some.randrange(10 ** 9)}" for _ in range(n))
+    template, texts = fresh(500), []
+    for i in range(300):
+        own = fresh(34)
+        texts += [(2 * i + k, f"{template} {own} {fresh(62)}") for k in range(2)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for _, t in texts)]
+    near = {(a, b) for a in range(len(sets)) for b in range(a)
+            if (n := len(sets[a] & sets[b])) >= 0.8 * (len(sets[a]) + len(sets[b]) - n)}
+    assert near == {(2 * i + 1, 2 * i) for i in range(300)}
+    assert {(r.doc_id, r.class_id) for r in near_duplicates(docs).collect()} == {
+        (i, i - i % 2) for i in range(600)}
+
+
 def test_signature_estimates_weighted_similarity():
     items = mixed(np.arange(1, 301, dtype=np.uint64))
     a, b = np.ones(300), np.ones(300)
