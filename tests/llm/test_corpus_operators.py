@@ -189,6 +189,15 @@ def test_text_statistics_and_outliers(spark):
     assert not kept[90] and all(kept[i] for i in range(60))
 
 
+def test_outliers_that_are_two_fifths_of_a_group(spark):
+    texts = [(i, prose(120), "en", "a") for i in range(180)]
+    texts += [(1000 + i, prose(100).replace(" ", " # ", 60), "en", "a") for i in range(120)]
+    texts += [(2000, prose(120), "en", "b"), (2001, "# " * 60 + prose(60), "en", "b")]  # too few to tell
+    stats = text_statistics(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string"))
+    rows = reject_outliers(stats.withColumn("passed", F.lit(True))).collect()
+    assert all(r.kept == (not 1000 <= r.doc_id < 2000) for r in rows)
+
+
 def test_quality_scorer(spark):
     good = [(i, prose(120).capitalize() + ".") for i in range(200)]
     bad = [(1000 + i, prose(100).upper().replace(" ", "!! ")) for i in range(20)]
