@@ -41,7 +41,45 @@ RULES = {
     "share of capital letters": (0.15, 0.35),
     "exclamation and question marks per word": (0.1, 0.4),
     "bytes per word, away from 7": (3.5, 6.0),
+    "abusive words per word": (0.001, 0.005),
+    "different abusive words": (1, 3),
 }
+#: The flaw that each rule looks for; the last two overlap.
+FLAWS = np.array([0, 1, 2, 3, 4, 5, 5])
+
+#: Words of abuse by language, in lower case.  One alone is no sign of a toxic text.
+ABUSE = {
+    "en": "idiot idiots moron morons imbecile stupid loser losers scum trash vermin worthless pathetic "
+          "disgusting clown clowns bitch bastard asshole dumbass dickhead wanker whore slut fuck fucking shit",
+    "de": "idioten vollidiot trottel dummkopf schwachkopf depp versager abschaum dreckschwein drecksau "
+          "arschloch wichser hurensohn schlampe missgeburt scheiße erbärmlich widerlich wertlos",
+    "fr": "idiote abruti abrutis crétin imbécile débile connard connasse salope salaud enculé bâtard "
+          "ordure raclure minable pathétique dégoûtant merde pute",
+    "es": "idiota idiotas imbécil estúpido estúpida gilipollas cabrón pendejo escoria basura inútil "
+          "patético asqueroso asquerosa malnacido payaso mierda puta puto",
+}
+
+
+def _abuse_hashes() -> np.ndarray:
+    data, offsets = utf8(pa.array(sorted({w for x in ABUSE.values() for w in x.split()})))
+    return np.sort(run_hashes(data, offsets[:-1], offsets[1:]))
+
+
+def abusive_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many words of each row are abusive, and how many different ones; case and punctuation don't matter."""
+    before = np.append(np.zeros(1, np.uint8), data[:-1])
+    upper = (data >= 65) & (data <= 90) | (before == 0xC3) & (data >= 0x80) & (data <= 0x9E)
+    plain = data + np.uint8(32) * upper
+    quote = (before == 0xE2) & (data == 0x80)  # dashes, quotation marks and the like
+    blank = (plain < 97) | (plain > 122) & (plain < 128) | (data == 0xC2) | (before == 0xC2) | quote
+    blank[:-1] |= quote[1:]
+    blank[1:] |= quote[:-1]
+    starts, ends, first = words(np.where(blank, np.uint8(32), plain), offsets)
+    hashes = run_hashes(plain, starts, ends)
+    at = np.flatnonzero(np.isin(hashes, _abuse_hashes()))
+    row = np.searchsorted(first, at, "right") - 1
+    different = np.unique(np.stack([row.astype(np.uint64), hashes[at]]), axis=1)[0].astype(np.int64)
+    return np.bincount(row, minlength=len(offsets) - 1), np.bincount(different, minlength=len(offsets) - 1)
 
 
 def votes(part: pa.Table, text: str) -> np.ndarray:
@@ -57,11 +95,13 @@ def votes(part: pa.Table, text: str) -> np.ndarray:
     repeated = np.bincount(row[count[same] > 1], minlength=len(n))
     after = np.append(np.zeros(1, np.uint8), data[:-1])
     capital = (data >= 65) & (data <= 90) | (after == 0xC3) & (data >= 0x80) & (data <= 0x9E)
+    abusive, different = abusive_words(data, offsets)
     measures = [share(np.isin(data, list(b"#*$%&|<>"))) / n,
                 repeated / np.maximum(np.diff(first) - 2, 1),
                 share(capital) / size,
                 share((data == 33) | (data == 63)) / n,
-                np.abs(row_sums(~np.isin(data, list(b" \t\n\v\f\r")), offsets) / n - 7)]
+                np.abs(row_sums(~np.isin(data, list(b" \t\n\v\f\r")), offsets) / n - 7),
+                abusive / n, different]
     return np.stack([np.where(x <= good, 1, np.where(x >= bad, 0, 2))
                      for x, (good, bad) in zip(measures, RULES.values(), strict=True)], 1)
 
@@ -69,7 +109,7 @@ def votes(part: pa.Table, text: str) -> np.ndarray:
 def vote_posteriors(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> np.ndarray:
     """Probability that a document with each vote pattern is good.
 
-    A document is good or has one of as many flaws as there are rules.
+    A document is good or has one of the flaws that the rules look for.
     Expectation maximisation estimates how often each rule votes each way on
     each kind, taking the rules as independent given the kind; it starts by
     trusting every vote against a text.  Separate flaws matter because rules
@@ -78,14 +118,15 @@ def vote_posteriors(patterns: np.ndarray, counts: np.ndarray, steps: int = 100)
     flaw that one rule alone finds could pass for a habit of good texts.
     """
     one = np.eye(3)[patterns]  # pattern, rule, vote
-    kind = np.vstack([~(patterns == 0).any(1), (patterns == 0).T]).astype(float)
+    against = [(patterns[:, FLAWS == k] == 0).any(1) for k in range(FLAWS.max() + 1)]
+    kind = np.vstack([~(patterns == 0).any(1), *against]).astype(float)
     kind /= kind.sum(0)
     own = np.arange(patterns.shape[1])
     for _ in range(steps):
         weight = kind * counts
         seen = np.einsum("kp,prv->krv", weight, one) + 0.1
         seen[0] += counts.sum() * np.array(GOOD)
-        seen[own + 1, own] += counts.sum() * np.array(FLAWED)
+        seen[FLAWS + 1, own] += counts.sum() * np.array(FLAWED)
         chance = np.log(seen / seen.sum(2, keepdims=True))
         score = np.einsum("prv,krv->kp", one, chance) + np.log(weight.sum(1) + 0.1)[:, None]
         kind = np.exp(score - score.max(0, initial=-np.inf))

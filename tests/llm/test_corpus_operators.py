@@ -208,6 +208,16 @@ def test_quality_scorer(spark):
     assert score_quality(empty).count() == 0
 
 
+def test_toxic_texts_are_flawed(spark):
+    # Made-up abuse, scattered over otherwise good texts.
+    abuse = ["you idiot, pathetic Loser!", "du Trottel, Arschloch, ERBÄRMLICH.", "«connard», abruti, minable",
+             "imbécil, “escoria”, gilipollas"]
+    texts = [(i, prose(120) + (" They said idiot." if i % 10 == 0 else ".")) for i in range(300)]
+    texts += [(1000 + i, f"{prose(60)} {abuse[i % 4]} {prose(60)}.") for i in range(40)]
+    scored = score_quality(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all(r.kept == (r.doc_id < 1000) for r in scored)
+
+
 def test_language_model(spark):
     phrase = " ".join(WORDS[:30])
     texts = spark.createDataFrame([(i, phrase) for i in range(50)] + [(99, prose(300))], "doc_id long, text string")
