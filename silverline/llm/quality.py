@@ -40,7 +40,7 @@ RULES = {
     "share of repeated 3-word windows": (0.3, 0.6),
     "share of capital letters": (0.15, 0.35),
     "exclamation and question marks per word": (0.1, 0.4),
-    "bytes per word, away from 7": (3.5, 6.0),
+    "characters per word, away from 7": (3.5, 6.0),
     "abusive words per word": (0.001, 0.005),
     "different abusive words": (1, 3),
 }
@@ -82,12 +82,26 @@ def abusive_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return np.bincount(row, minlength=len(offsets) - 1), np.bincount(different, minlength=len(offsets) - 1)
 
 
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Which bytes begin a character of a script without spaces between words.
+
+    These are Chinese, Japanese, Thai, Lao, Tibetan, Burmese and Khmer.
+    """
+    after = np.append(data[1:], np.zeros(1, np.uint8))[:len(data)]
+    return ((data >= 0xE3) & (data <= 0xE9) | (data == 0xE0) & (after >= 0xB8)
+            | (data == 0xE1) & ((after >= 0x80) & (after <= 0x82) | (after >= 0x9E) & (after <= 0x9F))
+            | (data == 0xF0) & (after >= 0xA0))
+
+
 def votes(part: pa.Table, text: str) -> np.ndarray:
     """One vote per row and rule: 0 bad, 1 good, 2 no opinion."""
     data, offsets = utf8(part.column(text))
     starts, ends, first = words(data, offsets)
-    n, size = np.maximum(np.diff(first), 1), np.maximum(np.diff(offsets), 1)
     share = lambda flags: row_sums(flags, offsets)
+    # Without spaces, about two characters are a word, and its length says nothing.
+    joined = share(unspaced(data))
+    n, size = np.maximum(np.diff(first) + joined / 2, 1), np.maximum(np.diff(offsets), 1)
+    characters = share(~np.isin(data, list(b" \t\n\v\f\r")) & (data & 0xC0 != 0x80))
     at = window_starts(first, 3)
     row = np.searchsorted(first, at, "right") - 1
     windows = mixed(run_hashes(run_hashes(data, starts, ends), at, at + 3) + row.astype(np.uint64))
@@ -100,7 +114,7 @@ def votes(part: pa.Table, text: str) -> np.ndarray:
                 repeated / np.maximum(np.diff(first) - 2, 1),
                 share(capital) / size,
                 share((data == 33) | (data == 63)) / n,
-                np.abs(row_sums(~np.isin(data, list(b" \t\n\v\f\r")), offsets) / n - 7),
+                np.where(joined > 0.2 * characters, np.nan, np.abs(characters / n - 7)),
                 abusive / n, different]
     return np.stack([np.where(x <= good, 1, np.where(x >= bad, 0, 2))
                      for x, (good, bad) in zip(measures, RULES.values(), strict=True)], 1)

@@ -208,6 +208,20 @@ def test_quality_scorer(spark):
     assert score_quality(empty).count() == 0
 
 
+def test_clean_texts_of_any_script_are_good(spark):
+    def written(first, last, shortest, longest, space=" "):
+        letters = [chr(x) for x in range(first, last)]
+        return space.join("".join(RANDOM.choices(letters, k=RANDOM.randint(shortest, longest))) for _ in range(120))
+
+    scripts = [(0x430, 0x450, 4, 11), (0x3B1, 0x3CA, 4, 11), (0x915, 0x93A, 3, 7),
+               (0x4E00, 0x5000, 5, 15, "。"), (0x3042, 0x3090, 5, 15, "、"), (0xE01, 0xE2F, 10, 30)]
+    texts = [(i, prose(120) + ".") for i in range(300)]
+    texts += [(300 + i, written(*scripts[i % 6])) for i in range(60)]
+    texts += [(1000 + i, prose(100).replace(" ", "")) for i in range(20)]
+    scored = score_quality(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all(r.kept == (r.doc_id < 1000) for r in scored)
+
+
 def test_toxic_texts_are_flawed(spark):
     # Made-up abuse, scattered over otherwise good texts.
     abuse = ["you idiot, pathetic Loser!", "du Trottel, Arschloch, ERBÄRMLICH.", "«connard», abruti, minable",
