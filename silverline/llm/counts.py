@@ -2,7 +2,8 @@
 
 Two tiers of lookup run beside the data: a small broadcast table with the
 token counts of frequent pieces, keyed by hash, answers most of them at once;
-the rest are encoded through each worker's cache.  No piece is ever shuffled.
+the rest are encoded through each worker's cache.  Only the most frequent pieces
+of each partition are ever shuffled, to choose that table.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,14 +23,19 @@ from silverline.llm.textarrays import from_utf8, ranges, run_hashes, slices, utf
 from silverline.llm.tokens import BATCH_BYTES, piece_offsets
 
 
-def frequent_pieces(docs: DataFrame, tokenizer: str, text: str, sample_rows: int,
+def _most_frequent(found: list[pa.Table], entries: int) -> pa.Table:
+    total = pa.concat_tables(found).group_by("values").aggregate([("counts", "sum")])
+    top = total.take(pc.select_k_unstable(total, entries, [("counts_sum", "descending")]))
+    return pa.table({"values": top.column("values"), "counts": top.column("counts_sum")})
+
+
+def frequent_pieces(docs: DataFrame, tokenizer: str, text: str,
                     entries: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (sorted) and token counts of the most frequent pieces in some texts.
+    """Hashes (sorted) and token counts of the most frequent pieces of all texts.
 
-    Only speeds up counting: pieces that the table lacks are encoded instead.
+    Each partition names its own most frequent pieces, in bounded memory.  Only
+    speeds up counting: pieces that the table lacks are encoded instead.
     """
-    rows = docs.select(text).limit(sample_rows)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for batch in batches:
@@ -37,45 +44,50 @@ def frequent_pieces(docs: DataFrame, tokenizer: str, text: str, sample_rows: int
                 if len(data):
                     pieces = from_utf8(data, piece_offsets(data, offsets)).cast(pa.string())
                     found.append(pa.Table.from_struct_array(pieces.value_counts()))
-        if not found:
-            return
-        total = pa.concat_tables(found).group_by("values").aggregate([("counts", "sum")])
-        top = total.take(pc.select_k_unstable(total, entries, [("counts_sum", "descending")]))
-        pieces = top.column("values").combine_chunks()
-        data, offsets = utf8(pieces)
-        _, n = encoder(tokenizer).pieces(pieces.to_pylist())
-        hashes = run_hashes(data, offsets[:-1], offsets[1:])
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)],
-                                         names=["hash", "n"])
-
-    table = rows.mapInArrow(count, "hash long, n long").toArrow()
+                if sum(map(len, found)) > 16 * entries:
+                    found = [_most_frequent(found, 4 * entries)]
+        if found:
+            yield from _most_frequent(found, entries).rename_columns(["piece", "n"]).to_batches()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column("piece"))
+            _, n = encoder(tokenizer).pieces(batch.column("piece").to_pylist())
+            hashes = run_hashes(data, offsets[:-1], offsets[1:])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)],
+                                             names=["hash", "n"])
+
+    top = (docs.select(text).mapInArrow(count, "piece string, n long")
+           .groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(entries))
+    table = top.select("piece").mapInArrow(encode, "hash long, n long").toArrow()
     hashes = table.column("hash").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     return hashes[order], table.column("n").to_numpy()[order]
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", sample_rows: int = 2000,
+def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text",
                  entries: int = 32_768) -> DataFrame:
     """Add ``n_tokens``, the number of tokens of each whole text.
 
     ``tokenizer`` is the path of a byte-level BPE file that every worker can
-    read; no special token is added, nothing is cut off.  ``sample_rows`` texts
-    choose the ``entries`` pieces of the broadcast table, which never changes
-    a count.  A NULL or empty text has 0 tokens; an input column ``n_tokens``
+    read; no special token is added, nothing is cut off.  The ``entries`` most
+    frequent pieces make the broadcast table, which never changes a count.  A NULL or empty text has 0 tokens; an input column ``n_tokens``
     is replaced; no rows give no rows.
     """
     docs = docs.drop("n_tokens")
     schema = StructType([*docs.schema.fields, *StructType.fromDDL("n_tokens long").fields])
     arrow = to_arrow_schema(schema)
     shared = docs.sparkSession.sparkContext.broadcast(
-        frequent_pieces(docs, tokenizer, text, sample_rows, entries))
+        frequent_pieces(docs, tokenizer, text, entries))
 
     def lengths(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         hashes, counts = shared.value
         own = run_hashes(data, cuts[:-1], cuts[1:])
-        at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-        n = counts[at]
-        rare = np.flatnonzero(hashes[at] != own)
+        n, known = np.zeros(len(own), np.int64), np.zeros(len(own), bool)
+        if len(hashes):
+            at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+            n, known = counts[at], hashes[at] == own
+        rare = np.flatnonzero(~known)
         if len(rare):
             size = cuts[rare + 1] - cuts[rare]
             coded = from_utf8(data[ranges(cuts[rare], size)], np.append(0, np.cumsum(size)))

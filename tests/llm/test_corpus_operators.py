@@ -161,6 +161,14 @@ def test_encoding_equals_the_library(docs, tokenizers):
         assert r.n_tokens == len(known.encode(r.text or "", add_special_tokens=False).ids)
 
 
+def test_tokens_are_counted_after_many_empty_texts(spark, tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    texts = [(i, None if i % 2 else "") for i in range(2500)] + [(9999, "some words")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    counts = {r.doc_id: r.n_tokens for r in count_tokens(docs, path).collect()}
+    assert counts.pop(9999) > 0 and not any(counts.values())
+
+
 def test_packing_loses_no_token(docs, tokenizers):
     from tokenizers import Tokenizer
 
