@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.jobs import defaults
-from silverline.operators import marts
 from silverline.operators.lineage import add_lineage as add_lineage_op
 from silverline.operators.lineage import check_load_date_mode, with_load_date
 from silverline.plans import bronze, gold, silver
 from silverline.schemas import BRONZE_ORDER, RAW_ORDER
 from silverline.session import work_dir
-from silverline.sinks.files import overwrite_partitions
 from silverline.sources import landed
 from silverline.sources.tables import read_layer, read_table
 
@@ -112,12 +110,12 @@ def files_to_gold(spark: SparkSession, tables_dir: str, run_id: str = FULL_RUN_I
                                rebuild=True)
     orders = read_layer(spark, targets["orders"], bronze.BRONZE_SCHEMAS["orders"])
     products = read_layer(spark, targets["products"], bronze.BRONZE_SCHEMAS["products"])
-    result = silver.write_silver(orders, products, run_id, now,
-                                 silver.silver_targets(f"{root}/silver"), rebuild=True)
-    base = gold.gold_base(result.curated)
-    mart = marts.category_sales(base, run_id)
-    overwrite_partitions(mart, f"{root}/gold/category_sales", ["order_date"])
-    overwrite_partitions(marts.daily_product_sales(base, run_id),
-                         f"{root}/gold/daily_product_sales", ["order_date"])
+    targets = silver.silver_targets(f"{root}/silver")
+    result = silver.write_silver(orders, products, run_id, now, targets, rebuild=True)
+    curated = spark.read.schema(result.curated.schema).parquet(targets.curated)
+    # No stored dimension: like every table, it is rebuilt from all orders.
+    tables = gold.build_gold(curated, None, run_id, now.date())
+    gold.write_gold(tables, gold.gold_targets(f"{root}/gold"), f"{root}/gold/dim_product_history")
+    mart = tables.category_sales
     return mart.select("order_date", "category", "total_orders", "total_quantity",
                        "total_sales", F.col("pipeline_run_id"))

@@ -59,13 +59,20 @@ def test_files_on_disk_match_landed_rows(spark):
 def test_files_to_gold_twice_leaves_tables_unchanged(spark, small_tables):
     out = tempfile.mkdtemp(prefix="files-to-gold-")
     tables = ["bronze/orders", "bronze/products", "silver/orders_curated",
-              "silver/rejected_orders", "silver/audit_pipeline_runs", "gold/category_sales"]
+              "silver/rejected_orders", "silver/audit_pipeline_runs", "gold/category_sales",
+              "gold/daily_product_sales", "gold/fact_sales", "gold/dim_date", "gold/dim_product",
+              "gold/dim_product_history"]
 
     def snapshot():
         return {t: normalise(spark_rows(spark.read.parquet(f"{out}/{t}"))[1]) for t in tables}
 
     first_result = normalise(spark_rows(bronze.files_to_gold(spark, small_tables, output_dir=out))[1])
     first = snapshot()
+    fact = spark.read.parquet(f"{out}/gold/fact_sales")
+    assert fact.count() == spark.read.parquet(f"{out}/gold/category_sales").agg(F.sum("total_orders")).first()[0] > 0
+    for table, key in (("dim_date", "order_date"), ("dim_product", "product_id")):
+        dimension = spark.read.parquet(f"{out}/gold/{table}")
+        assert fact.filter(F.col(key).isNotNull()).join(dimension, key, "left_anti").isEmpty()
     second_result = normalise(spark_rows(bronze.files_to_gold(spark, small_tables, output_dir=out))[1])
     assert first_result == second_result
     assert snapshot() == first
