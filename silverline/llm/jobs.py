@@ -16,15 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm.bpe import encode_texts
+from silverline.llm.centroids import cluster_vectors
 from silverline.llm.counts import count_tokens
+from silverline.llm.divergence import audit_sources
 from silverline.llm.exact import mark_duplicates
 from silverline.llm.kneserney import score_texts, train
 from silverline.llm.neardups import near_duplicates
 from silverline.llm.outliers import reject_outliers, text_statistics
 from silverline.llm.packing import pack_documents
 from silverline.llm.quality import score_quality
+from silverline.llm.secretscan import scan_versions, written
 from silverline.llm.substrings import remove_repeated_passages
 from silverline.llm.suffixes import remove_earlier_passages
+from silverline.session import work_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -118,3 +122,30 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir, "doc_id", "text").withColumn(
         "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False)))
     return score_texts(docs, train(docs.filter("NOT held_out"))).drop("text")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far sources of one language differ in their words, and the words that mark each."""
+    return audit_sources(documents(spark, tables_dir, "text", "lang", "source"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds passwords, access keys and other secrets.
+
+    The ledger starts empty, so this is the first scan of a history.
+    """
+    found = scan_versions(documents(spark, tables_dir, "doc_id", "text"),
+                          work_dir(spark, "secret-ledger"))
+    basic = ("assign", "access", "hex")
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in basic),
+                        F.sha2(written("spans", *basic), 256).alias("base_sha256"),
+                        written("spans").alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, with the spread of each."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return cluster_vectors(vectors).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
