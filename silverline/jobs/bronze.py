@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,19 @@ def raw_to_bronze(spark: SparkSession, tables_dir: str, run_id: str = defaults.R
     return read_layer(spark, targets["orders"], BRONZE_ORDER).select(*BRONZE_ORDER.fieldNames())
 
 
+def _refresh_silver(spark: SparkSession, tables_dir: str, root: str, run_id: str,
+                    now: dt.datetime) -> DataFrame:
+    """Rebuild bronze and silver below ``root`` from all landed files; the curated orders."""
+    targets = {"orders": f"{root}/bronze/orders", "products": f"{root}/bronze/products"}
+    bronze.write_bronze_tables(_landed(spark, tables_dir), targets, run_id, now,
+                               rebuild=True)
+    orders = read_layer(spark, targets["orders"], bronze.BRONZE_SCHEMAS["orders"])
+    products = read_layer(spark, targets["products"], bronze.BRONZE_SCHEMAS["products"])
+    targets = silver.silver_targets(f"{root}/silver")
+    result = silver.write_silver(orders, products, run_id, now, targets, rebuild=True)
+    return spark.read.schema(result.curated.schema).parquet(targets.curated)
+
+
 def files_to_gold(spark: SparkSession, tables_dir: str, run_id: str = FULL_RUN_ID,
                   now: dt.datetime = defaults.NOW, output_dir: str | None = None) -> DataFrame:
     """Landed files through bronze, silver and gold in one refresh.
@@ -105,17 +119,28 @@ def files_to_gold(spark: SparkSession, tables_dir: str, run_id: str = FULL_RUN_I
     leaves every table as it was.  Returns the daily category mart.
     """
     root = (output_dir or work_dir(spark, "files-to-gold")).rstrip("/")
-    targets = {"orders": f"{root}/bronze/orders", "products": f"{root}/bronze/products"}
-    bronze.write_bronze_tables(_landed(spark, tables_dir), targets, run_id, now,
-                               rebuild=True)
-    orders = read_layer(spark, targets["orders"], bronze.BRONZE_SCHEMAS["orders"])
-    products = read_layer(spark, targets["products"], bronze.BRONZE_SCHEMAS["products"])
-    targets = silver.silver_targets(f"{root}/silver")
-    result = silver.write_silver(orders, products, run_id, now, targets, rebuild=True)
-    curated = spark.read.schema(result.curated.schema).parquet(targets.curated)
+    curated = _refresh_silver(spark, tables_dir, root, run_id, now)
     # No stored dimension: like every table, it is rebuilt from all orders.
     tables = gold.build_gold(curated, None, run_id, now.date())
     gold.write_gold(tables, gold.gold_targets(f"{root}/gold"), f"{root}/gold/dim_product_history")
     mart = tables.category_sales
     return mart.select("order_date", "category", "total_orders", "total_quantity",
                        "total_sales", F.col("pipeline_run_id"))
+
+
+def files_to_star_schema(spark: SparkSession, tables_dir: str, run_id: str = defaults.RUN_ID,
+                         now: dt.datetime = defaults.NOW, as_of: dt.date = defaults.AS_OF,
+                         output_dir: str | None = None, database: str | None = None) -> DataFrame:
+    """Landed files to a star schema, as files and as catalog tables of ``database``.
+
+    Facts, dates and marts are rebuilt from all landed files.  The product
+    dimension is created on the first run and updated on later ones.  Without a
+    ``database`` the run makes one of its own.  Returns every sale with its date
+    and product attributes.
+    """
+    root = (output_dir or work_dir(spark, "star-schema")).rstrip("/")
+    database = database or f"star_schema_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/catalog'")
+    curated = _refresh_silver(spark, tables_dir, root, run_id, now)
+    gold.write_star_schema(spark, curated, run_id, as_of, f"{root}/gold", database)
+    return gold.star_rows(spark, database)

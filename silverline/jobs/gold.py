@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from silverline.jobs import defaults
 from silverline.jobs import silver as silver_jobs
 from silverline.operators import marts
+from silverline.operators.cleaning import clean_products
+from silverline.operators.curate import curate_orders
 from silverline.operators.curate import fact_sales as fact_op
-from silverline.plans import gold
+from silverline.operators.enrich import PRODUCT_ATTRIBUTES
+from silverline.operators.scd import scd2_replay
+from silverline.plans import gold, silver
 from silverline.session import work_dir
 from silverline.sinks.files import overwrite_partitions, stored
 from silverline.sources.tables import read_table
@@ -90,6 +94,37 @@ def gold_refresh_for_load(spark: SparkSession, tables_dir: str,
         "pipeline_run_id")
 
 
+def sales_by_product_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per category and brand, as the catalogue had them on each order date."""
+    # The attributes come from the versions, so orders are not joined with products before.
+    orders = silver_jobs.valid_orders(spark, tables_dir).withColumns(
+        {name: F.lit(None).cast("string") for name in PRODUCT_ATTRIBUTES})
+    versions = scd2_replay(clean_products(read_table(spark, tables_dir, silver_jobs.PRODUCT_ROWS)))
+    return marts.sales_by_product_version(
+        gold.gold_base(curate_orders(orders, defaults.RUN_ID)), versions)
+
+
+def incremental_gold_run(spark: SparkSession, tables_dir: str,
+                         first_day: dt.date = dt.date(2025, 12, 15),
+                         target: str | None = None) -> DataFrame:
+    """The category mart of all loads before ``first_day``, then brought up to date.
+
+    Run 'run_a' stores the mart; run 'run_b' adds the later loads and replaces
+    only the order dates whose orders changed.
+    """
+    target = target or work_dir(spark, "category-sales")
+    orders = read_table(spark, tables_dir, silver_jobs.ORDER_ROWS)
+    products = read_table(spark, tables_dir, silver_jobs.PRODUCT_ROWS)
+    early = F.col("load_date").isNull() | (F.col("load_date") < F.lit(first_day))
+    for run_id, loaded in (("run_a", early), ("run_b", F.lit(True))):
+        curated = silver.curate_valid(silver.valid_orders_of(orders.filter(loaded)),
+                                      silver.dedupe_products(products.filter(loaded)), run_id)
+        gold.refresh_category_sales(gold.gold_base(curated), target, run_id)
+    return spark.read.parquet(target).select(
+        "order_date", "category", "total_orders", "total_quantity", "total_sales",
+        "pipeline_run_id")
+
+
 def silver_to_gold(spark: SparkSession, tables_dir: str, run_id: str = defaults.RUN_ID,
                    as_of: dt.date = defaults.AS_OF, output_dir: str | None = None) -> DataFrame:
     """Build and write every gold table; returns the daily product mart.

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverline.functions.time import utc_date
+from silverline.operators.temporal import join_as_of
 
 PRODUCT_KEYS = ("order_date", "product_id", "product_name", "category")
 CATEGORY_KEYS = ("order_date", "category")
@@ -56,6 +57,22 @@ def daily_sales(base: DataFrame, orders_unique: bool = True) -> DataFrame:
     return sales_summary(base, DATE_KEYS, None, orders_unique)
 
 
+def sales_by_product_version(base: DataFrame, versions: DataFrame) -> DataFrame:
+    """Monthly orders, units and revenue per category and brand as they were on each order date.
+
+    Orders are first added up per product and day, so that a product in very
+    many orders reaches the join as one row per day.
+    """
+    daily = base.groupBy("product_id", "order_date").agg(
+        F.count("order_id").alias("orders"), F.sum("quantity").alias("quantity"),
+        F.sum("order_amount").alias("amount"))
+    named = join_as_of(daily, versions, "product_id", "order_date", ["category", "brand"])
+    return named.groupBy(F.trunc("order_date", "month").alias("month"), "category", "brand").agg(
+        F.sum("orders").cast("long").alias("total_orders"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.round(F.sum("amount"), 2).alias("total_sales"))
+
+
 def dim_date(base: DataFrame) -> DataFrame:
     """Dates that have sales (no gap filling) with year, month and quarter."""
     dates = base.select("order_date").distinct()

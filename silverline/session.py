@@ -15,10 +15,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins and
 # partition counts from measured sizes; skew handling splits hot partitions.
+# A write that makes a folder per day takes its time per folder, so even small
+# shuffles are spread over several tasks.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",

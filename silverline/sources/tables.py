@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,17 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
+def read_layer_if_exists(spark: SparkSession, path: str,
+                         schema: StructType | None = None) -> DataFrame | None:
+    """A layer, or None when nothing has been stored at ``path`` yet."""
+    try:
+        return read_layer(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_table_if_exists(spark: SparkSession, name: str) -> DataFrame | None:
     """A catalog table, or None when it does not exist yet (a first load)."""
     if spark.catalog.tableExists(name):
