@@ -15,6 +15,7 @@ from silverline.plans import bronze, gold, silver
 from silverline.schemas import BRONZE_ORDER, RAW_ORDER
 from silverline.session import work_dir
 from silverline.sources import landed
+from silverline.sources.discovery import discover_fields
 from silverline.sources.tables import read_layer, read_table
 
 LANDED = "landed_files"
@@ -54,6 +55,11 @@ def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.read_raw(files)
 
 
+def discover_raw_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields and value types that landed files hold, with how many records and files."""
+    return discover_fields(_landed(spark, tables_dir))
+
+
 def add_lineage(spark: SparkSession, tables_dir: str, run_id: str = defaults.RUN_ID,
                 now: dt.datetime = defaults.NOW) -> DataFrame:
     """Landed order records stamped with file name, ingestion time and run id."""

@@ -25,7 +25,7 @@ DIM_STATE = "product_dim_state"
 
 def gold_base(spark: SparkSession, tables_dir: str, run_id: str = defaults.RUN_ID) -> DataFrame:
     """Curated orders that may enter gold."""
-    return gold.gold_base(silver_jobs.curate_orders(spark, tables_dir, run_id))
+    return gold.gold_base(silver_jobs.curated(spark, tables_dir, run_id))
 
 
 def daily_product_sales(spark: SparkSession, tables_dir: str,
@@ -82,7 +82,7 @@ def gold_refresh_for_load(spark: SparkSession, tables_dir: str,
     the curated rows of that load; the mart rows of those dates are recomputed
     over all loads and replace only those ``order_date`` partitions.
     """
-    curated = silver_jobs.curate_orders(spark, tables_dir, run_id)
+    curated = silver_jobs.curated(spark, tables_dir, run_id)
     base = gold.gold_base(curated)
     touched = (curated.filter(F.col("load_date") == F.lit(load_day))
                .select("order_date").distinct())
@@ -133,7 +133,7 @@ def silver_to_gold(spark: SparkSession, tables_dir: str, run_id: str = defaults.
     product dimension update is applied against the stored dimension state.
     """
     root = (output_dir or work_dir(spark, "gold")).rstrip("/")
-    curated = silver_jobs.curate_orders(spark, tables_dir, run_id)
+    curated = silver_jobs.curated(spark, tables_dir, run_id)
     state = read_table(spark, tables_dir, DIM_STATE)
     result = gold.build_gold(curated, state, run_id, as_of)
     targets = gold.gold_targets(root)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.jobs import defaults
+from silverline.jobs.audit import audit_by_source_run
 from silverline.operators import reports
-from silverline.operators.audit import COUNT_COLUMNS
+from silverline.operators.audit import COUNT_COLUMNS, dq_alerts
+from silverline.schemas import AUDIT_DOCUMENT
 from silverline.session import work_dir
+from silverline.sinks.files import document_location, overwrite_snapshot
 from silverline.sinks.files import write_run_documents as write_documents
 from silverline.sources.tables import read_table
 
@@ -57,6 +61,26 @@ def run_report_short(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return reports.run_report_short(dq_run_report(spark, tables_dir, target), target)
 
 
+def orders_to_run_reports(spark: SparkSession, tables_dir: str,
+                          threshold: float = defaults.ALERT_THRESHOLD,
+                          output_dir: str | None = None) -> DataFrame:
+    """Audit every bronze run of orders, then report on the runs from the stored audits.
+
+    Stores one audit document per run, the prompt that asks a model about it,
+    the alerts, and one report document per run.  Everything after the audit
+    reads the stored documents, and a rerun replaces them.
+    """
+    root = output_dir or work_dir(spark, "run-reports")
+    write_documents(audit_by_source_run(spark, tables_dir), f"{root}/audits")
+    audits = spark.read.schema(AUDIT_DOCUMENT).json(f"{root}/audits").withColumn(
+        "doc_key", document_location("audits", F.col("pipeline_run_id")))
+    overwrite_snapshot(reports.analysis_prompts(audits), f"{root}/prompts")
+    overwrite_snapshot(dq_alerts(audits, threshold), f"{root}/alerts")
+    found = reports.with_analyses(audits, reports.parse_analyses(_responses(spark, tables_dir)))
+    write_documents(found, f"{root}/reports")
+    return spark.read.schema(found.schema).json(f"{root}/reports").select(*found.columns)
+
+
 def write_run_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every audit version stored in written order, each replacing its run's copy.
 

@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from silverline.jobs import defaults
-from silverline.operators import cleaning, quarantine as quarantine_ops
+from silverline.operators import cleaning, deliveries, quarantine as quarantine_ops
+from silverline.operators.curate import large_quantities
 from silverline.operators.dedup import order_arrival, rank_duplicates as rank_op
 from silverline.operators.marts import unmatched_products as unmatched_op
 from silverline.plans import silver
 from silverline.schemas import CURATED_ORDER
 from silverline.session import work_dir
-from silverline.sinks.files import stored
+from silverline.sinks.files import overwrite_snapshot, stored
 from silverline.sources.tables import read_table
 
 ORDER_ROWS = "order_rows"
@@ -94,13 +95,41 @@ def enrich_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched.select("order_id", "product_id", "product_name", "category", "brand")
 
 
-def curate_orders(spark: SparkSession, tables_dir: str,
-                  run_id: str = defaults.RUN_ID) -> DataFrame:
-    """Curated silver orders of a run."""
+def curated(spark: SparkSession, tables_dir: str, run_id: str = defaults.RUN_ID) -> DataFrame:
+    """Curated silver orders of a run, not stored."""
     return silver.curate_valid(valid_orders(spark, tables_dir),
                                keep_first_products(spark, tables_dir), run_id)
 
 
+def curate_orders(spark: SparkSession, tables_dir: str, run_id: str = defaults.RUN_ID,
+                  output_dir: str | None = None) -> DataFrame:
+    """Curated silver orders of a run, stored with a report of quantities that int cannot hold."""
+    root = output_dir or work_dir(spark, "curated-orders")
+    rows = stored(curated(spark, tables_dir, run_id), f"{root}/orders")
+    overwrite_snapshot(large_quantities(rows), f"{root}/large_quantities")
+    return rows
+
+
+def resent_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose latest valid resend says something else than the kept copy."""
+    return deliveries.resent_changes(silver.validate_identified(_orders(spark, tables_dir)))
+
+
+def lost_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that never reached silver, with the reason and file of their first copy."""
+    return deliveries.lost_orders(silver.validate_identified(_orders(spark, tables_dir)))
+
+
+def quarantine_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected orders per load day and reason, and when the reason occurred before."""
+    return deliveries.quarantine_trend(validated(spark, tables_dir))
+
+
+def late_orders_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many orders of each load day are late, and how many order dates they touch."""
+    return deliveries.late_orders(valid_orders(spark, tables_dir))
+
+
 def unmatched_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product ids of valid orders that match no valid product, with their volume."""
     return unmatched_op(valid_orders(spark, tables_dir), keep_first_products(spark, tables_dir))

@@ -50,7 +50,7 @@ def overwrite_partitions(spark: SparkSession, tables_dir: str,
                          month_end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """A product mart whose order dates touched by one month's loads are replaced."""
     target = work_dir(spark, "daily-product-sales")
-    curated = silver_jobs.curate_orders(spark, tables_dir)
+    curated = silver_jobs.curated(spark, tables_dir)
     base = gold.gold_base(curated)
     sinks.overwrite_partitions(marts.daily_product_sales(base, "run_a"), target, ["order_date"])
     month = base.filter(F.col("load_date").between(F.lit(month_start), F.lit(month_end)))

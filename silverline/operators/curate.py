@@ -36,6 +36,16 @@ def curate_orders(enriched: DataFrame, run_id: str) -> DataFrame:
     )
 
 
+def large_quantities(curated: DataFrame) -> DataFrame:
+    """One row: how many curated orders have a quantity that int cannot hold, and their amount.
+
+    Such orders don't reach gold, so this is what the marts leave out.
+    """
+    beyond = F.col("quantity").isNull()
+    return curated.agg(F.count_if(beyond).alias("orders"),
+                       F.coalesce(F.sum(F.when(beyond, F.col("order_amount"))), F.lit(0.0)).alias("order_amount"))
+
+
 def require_not_null(df: DataFrame, cols: Sequence[str] = GOLD_REQUIRED) -> DataFrame:
     """Keep rows where every column in ``cols`` is present; no status filter."""
     cond = F.lit(True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from silverline.functions.json import parse_json_or_null, is_json_object, json_double, json_long, json_string
 from silverline.operators.audit import COUNT_COLUMNS
 from silverline.schemas import ANALYSIS_FIELDS
+from silverline.sinks.files import document_location
 
 # Priorities an analysis may give.
 PRIORITIES = ("Low", "Medium", "High")
@@ -123,7 +124,12 @@ def latest_analysis_per_run(analyses: DataFrame) -> DataFrame:
 
 def run_reports(audits: DataFrame, analyses: DataFrame) -> DataFrame:
     """One report per audited run: its audit plus its latest analysis when it parses."""
-    audit = latest_audit_per_run(audits).select(*AUDIT_FIELDS)
+    return with_analyses(latest_audit_per_run(audits), analyses)
+
+
+def with_analyses(audits: DataFrame, analyses: DataFrame) -> DataFrame:
+    """The report of every audit, of which a run has one."""
+    audit = audits.select(*AUDIT_FIELDS)
     latest = latest_analysis_per_run(analyses).select(
         "pipeline_run_id", "parse_status", *[F.col(f).alias(f"_a_{f}") for f in ANALYSIS_FIELDS])
     joined = audit.join(latest, "pipeline_run_id", "left")
@@ -136,13 +142,8 @@ def run_reports(audits: DataFrame, analyses: DataFrame) -> DataFrame:
         status.alias("report_status"))
 
 
-def report_location(base: str, run_id: Column) -> Column:
-    """Where a run's report document is stored."""
-    return F.concat(F.lit(base.rstrip("/") + "/pipeline_run_id="), run_id)
-
-
 def run_report_short(reports: DataFrame, base: str) -> DataFrame:
     """Run id, report location, recommendation and priority of each report."""
     return reports.select("pipeline_run_id",
-                          report_location(base, F.col("pipeline_run_id")).alias("report_location"),
+                          document_location(base, F.col("pipeline_run_id")).alias("report_location"),
                           "recommendation", "priority")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from silverline.operators import audit as audit_ops
 from silverline.operators.cleaning import clean_products, prepare_products, standardize_orders
-from silverline.operators.curate import curate_orders
+from silverline.operators.curate import curate_orders, large_quantities
 from silverline.operators.dedup import (
     ARRIVAL_ORDER,
     PRODUCT_PAYLOAD,
@@ -31,7 +31,12 @@ from silverline.operators.quarantine import quarantine
 from silverline.operators.rules import apply_rules, order_rules, product_rules, split_valid
 from silverline.schemas import PRODUCT_FIELDS
 from silverline.session import work_dir
-from silverline.sinks.files import append_partitioned, overwrite_table, write_run_documents
+from silverline.sinks.files import (
+    append_partitioned,
+    overwrite_snapshot,
+    overwrite_table,
+    write_run_documents,
+)
 
 
 def validate_orders(orders: DataFrame) -> DataFrame:
@@ -40,16 +45,21 @@ def validate_orders(orders: DataFrame) -> DataFrame:
     return apply_rules(ranked, order_rules())
 
 
+def validate_identified(orders: DataFrame) -> DataFrame:
+    """``validate_orders`` for the rows that have an order id, without the others."""
+    std = standardize_orders(orders).filter(F.col("order_id").isNotNull())
+    ranked = std.withColumn("dup_rank", F.row_number().over(
+        Window.partitionBy("order_id").orderBy(*order_arrival())))
+    return apply_rules(ranked, order_rules())
+
+
 def valid_orders_of(orders: DataFrame) -> DataFrame:
     """The valid orders of bronze rows, without ranking rows that cannot be valid.
 
     Rows without an id are always rejected, so plans that only need valid
     orders skip them before the ranking shuffle.
     """
-    std = standardize_orders(orders).filter(F.col("order_id").isNotNull())
-    ranked = std.withColumn("dup_rank", F.row_number().over(
-        Window.partitionBy("order_id").orderBy(*order_arrival())))
-    return split_valid(apply_rules(ranked, order_rules()))[0]
+    return split_valid(validate_identified(orders))[0]
 
 
 def valid_orders(validated: DataFrame) -> DataFrame:
@@ -120,6 +130,7 @@ class SilverTargets:
     audit_table: str
     audit_documents: str
     alerts: str
+    large_quantities: str
 
 
 def write_silver(orders: DataFrame, products: DataFrame, run_id: str, now: dt.datetime,
@@ -143,6 +154,7 @@ def write_silver(orders: DataFrame, products: DataFrame, run_id: str, now: dt.da
     products_deduped = dedupe_products(products)
     curated = curated_orders(validated, products_deduped, run_id)
     overwrite_table(curated, targets.curated, ["load_date"])
+    overwrite_snapshot(large_quantities(curated), targets.large_quantities)
     add(quarantine(validated, ORDER_PAYLOAD, run_id), targets.rejected_orders, ["load_date"])
     add(quarantine(label_products(products), PRODUCT_RECORD, run_id),
         targets.rejected_products, ["load_date"])
@@ -175,6 +187,5 @@ def silver_targets(root: str) -> SilverTargets:
         audit_table=f"{root}/audit_pipeline_runs",
         audit_documents=f"{root}/audit_json",
         alerts=f"{root}/dq_alerts",
+        large_quantities=f"{root}/large_quantities",
     )
-
-

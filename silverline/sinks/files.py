@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -70,6 +70,18 @@ def write_bronze(df: DataFrame, entity: str, targets: Mapping[str, str]) -> None
     append_partitioned(df, targets[entity], ["load_date"])
 
 
+# The folder column of run documents, and the characters that Spark escapes in folder names.
+_DOCUMENT = "document"
+_ESCAPED = "%\"#'*/:=?\\{[]^"
+
+
+def document_location(path: str, key: Column) -> Column:
+    """The folder below ``path`` in which ``write_run_documents`` stores the document of ``key``."""
+    for char in _ESCAPED:
+        key = F.replace(key, F.lit(char), F.lit(f"%{ord(char):02X}"))
+    return F.concat(F.lit(f"{path.rstrip('/')}/{_DOCUMENT}="), key)
+
+
 def write_run_documents(docs: DataFrame, path: str, key: str = "pipeline_run_id") -> None:
     """Store one JSON document per run id, replacing only that run's earlier copy.
 
@@ -77,6 +89,6 @@ def write_run_documents(docs: DataFrame, path: str, key: str = "pipeline_run_id"
     a rewrite of one run leaves every other run's document in place.
     """
     # The folder is named by a copy, so the document itself keeps its run id.
-    (docs.withColumn("document", F.col(key)).repartition(key).write.mode("overwrite")
+    (docs.withColumn(_DOCUMENT, F.col(key)).repartition(key).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("document").json(path))
+     .partitionBy(_DOCUMENT).json(path))

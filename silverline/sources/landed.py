@@ -1,7 +1,7 @@
 """Readers over landed raw files: JSON Lines, whole-file JSON and CSV.
 
 Input is a frame with one row per landed file, ``(file_path, content)``, for
-example the landing table of an object store or ``read_files`` below.  The
+example the landing table of an object store.  The
 file type comes from the caller or from each file's extension.
 """
 
@@ -65,22 +65,25 @@ def read_csv(files: DataFrame, schema: StructType = RAW_ORDER) -> DataFrame:
 
 
 def read_raw(files: DataFrame, file_type: str | None = None,
-             schema: StructType = RAW_ORDER, carry: Sequence[str] = ()) -> DataFrame:
+             schema: StructType = RAW_ORDER, carry: Sequence[str] = (),
+             csv_columns: int | None = None) -> DataFrame:
     """Read files by type: CSV, or JSON Lines with a whole-file fallback per file.
 
     ``file_type`` is compared case-insensitively and checked before anything
     is read.  Without it each file's own extension decides.  Unparseable
     records are rows with every payload field NULL.  Columns in ``carry``
     (file-level values such as the landing time) are kept on every row.
+    ``csv_columns`` is the width of the widest CSV file; a stream needs it.
     """
     fields = ["file_path", *carry, *schema.fieldNames()]
     if file_type is not None:
         kind = check_file_type(file_type)
         if kind == "csv":
-            return parsing.parse_csv(files, schema, carry=carry).select(*fields)
+            return parsing.parse_csv(files, schema, carry=carry, columns=csv_columns).select(*fields)
         return parsing.parse_json_with_fallback(files, schema, carry=carry).select(*fields)
     ext = extension("file_path")
-    csv_rows = parsing.parse_csv(files.filter(ext == "csv"), schema, carry=carry).select(*fields)
+    csv_rows = parsing.parse_csv(files.filter(ext == "csv"), schema, carry=carry,
+                                 columns=csv_columns).select(*fields)
     json_rows = parsing.parse_json_with_fallback(files.filter(ext == "json"), schema,
                                                  carry=carry)
     return csv_rows.unionByName(json_rows.select(*fields))

@@ -28,8 +28,11 @@ from silverline.functions.json import (
 )
 
 CORRUPT = "corrupt_record"
-# A CSV field: a double-quoted value (quotes doubled inside) or a run of non-commas.
-_CSV_FIELD = ',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# One CSV record: a line, or several if a double-quoted field holds the line ends.
+_CSV_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\n]*+|[^,\n]*+)'
+_CSV_RECORD = f"{_CSV_CELL}(?:,{_CSV_CELL})*+"
+# Stands behind the last field of a record, so that short records can be told.
+_CSV_END = "\u0001"
 # Whole-text patterns of the two CSV measures.
 _CSV_INTEGER = r"^[+-]?[0-9]+$"
 _CSV_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -78,7 +81,7 @@ def parse_json_documents(files: DataFrame, schema: StructType, path_col: str = "
                          content_col: str = "content", carry: Sequence[str] = ()) -> DataFrame:
     """Each file's whole content as one JSON value.
 
-    An array gives one row per element, an object one row; text holding
+    An array gives one row per object in it, an object one row; text holding
     several JSON values (JSON Lines) gives its first value only; empty content
     gives nothing; anything else is one corrupt row holding the content.
     """
@@ -91,7 +94,7 @@ def parse_json_documents(files: DataFrame, schema: StructType, path_col: str = "
     docs = (files.filter(F.trim(F.regexp_replace(content, r"\s", " ")) != "")
             .select(path_col, *carry, content_col, elements.alias("_elements")))
     values = docs.filter(F.col("_elements").isNotNull()).select(
-        path_col, *carry, F.explode("_elements").alias("_v"))
+        path_col, *carry, F.explode("_elements").alias("_v")).filter(is_json_object(F.col("_v")))
     rows = _object_rows(values, "_v", F.col("_v").cast("string"), schema, path_col, carry)
     not_json = docs.filter(F.col("_elements").isNull()).select(
         path_col, *carry, *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
@@ -120,39 +123,69 @@ def parse_json_with_fallback(files: DataFrame, schema: StructType, path_col: str
     return by_line.unionByName(whole)
 
 
-def _csv_fields(line: Column) -> Column:
-    """RFC 4180 fields of one line, unquoted; no limit on the number of fields."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+def csv_columns(files: DataFrame, names: Sequence[str] = (), content_col: str = "content") -> int:
+    """Columns to read so that every file's columns of these names (or all) are covered."""
+    header = F.regexp_extract(content_col, _CSV_RECORD, 0)
+    if names:
+        known = "|".join(rf"\Q{name}\E" for name in names)
+        header = F.regexp_extract(header, f"(?s)^.*(?:{known})", 0)
+    return (files.agg(F.max(F.regexp_count(header, F.lit(",")))).first()[0] or 0) + 1
 
-    def unquote(field: Column) -> Column:
-        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-        inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(field)
 
-    return F.transform(raw, unquote)
+def csv_records(files: DataFrame, columns: int, path_col: str = "file_path",
+                content_col: str = "content", carry: Sequence[str] = ()) -> DataFrame:
+    """The records of CSV files as arrays ``header`` and ``cells``, read by Spark's CSV parser.
 
+    The first record of a file is its header; empty lines are skipped.  Each
+    record has the cells it was written with, at most ``columns``; empty ones
+    are NULL.
+    """
+    layout = ", ".join(f"c{i} STRING" for i in range(columns + 1))
 
-def parse_csv(files: DataFrame, schema: StructType, path_col: str = "file_path",
-              content_col: str = "content", carry: Sequence[str] = ()) -> DataFrame:
-    """CSV files with a header line, matched to ``schema`` by column name.
+    def cells(record: str) -> Column:
+        return F.array(*(F.col(f"{record}.c{i}") for i in range(columns + 1)))
+
+    def parsed(text: Column) -> Column:
+        ended = F.concat(F.regexp_replace(text, "\r$", ""), F.lit("," + _CSV_END))
+        return F.from_csv(ended, F.lit(layout), {"escape": '"'})
+
+    found = F.regexp_extract_all(F.regexp_replace(content_col, "^\ufeff", ""), F.lit(_CSV_RECORD), F.lit(0))
+    # The header is read once per file, before the records are told apart.
+    split = files.select(path_col, *carry, found.alias("_texts")).withColumn(
+        "_header", parsed(F.get("_texts", F.lit(0))))
+    texts = split.select(path_col, *carry, "_header", F.posexplode("_texts").alias("_at", "_text"))
+    rows = texts.filter((F.col("_at") > 0) & ~F.col("_text").isin("", "\r")).select(
+        path_col, *carry, "_header", parsed(F.col("_text")).alias("_cells"))
+    rows = rows.select(path_col, *carry, cells("_header").alias("header"), cells("_cells").alias("cells"))
+    end = F.array_position("cells", _CSV_END).cast("int")
+    # No end is seen behind more cells than columns, nor behind a quote that is never closed.
+    unclosed = F.transform(F.slice("cells", 1, columns), lambda x: F.regexp_replace(x, f",{_CSV_END}$", ""))
+    return rows.withColumn("cells", F.when(end > 0, F.slice("cells", 1, end - 1)).otherwise(unclosed))
 
-    Absent columns, empty fields and fields that a short row lacks are NULL.  Integers and decimals must be
-    written as such or they are NULL; text columns keep their exact text.
+
+def parse_csv(files: DataFrame, schema: StructType, path_col: str = "file_path",
+              content_col: str = "content", carry: Sequence[str] = (),
+              columns: int | None = None) -> DataFrame:
+    """CSV files with a header, matched to ``schema`` by column name.
+
+    Absent columns, empty fields and fields that a short row lacks are NULL;
+    quoted fields may hold line ends.  Integers and decimals must be written as
+    such or they are NULL; text columns keep their exact text.  ``columns`` says
+    how many columns of a file are read; without it the files' headers are
+    looked at first, which a stream cannot do.
     """
-    lines = F.split(F.col(content_col), "\n")
-    with_header = files.select(
-        path_col, *carry,
-        _csv_fields(F.regexp_replace(F.element_at(lines, 1), "^\ufeff|\r$", "")).alias("_header"),
-        F.posexplode(lines).alias("_pos", "_line"))
-    rows = (with_header.filter(F.col("_pos") > 0)
-            .withColumn("_line", F.regexp_replace("_line", "\r$", ""))
-            .filter(F.col("_line") != "")
-            .withColumn("_fields", _csv_fields(F.col("_line"))))
+    columns = columns or csv_columns(files, schema.fieldNames(), content_col)
+    rows = csv_records(files, columns, path_col, content_col, carry)
+    found = {name: F.get("cells", (F.array_position("header", name) - 1).cast("int"))
+             for name in schema.fieldNames()}
+    return rows.select(path_col, *carry, *typed_text(found, schema))
+
+
+def typed_text(found: dict[str, Column], schema: StructType) -> list[Column]:
+    """CSV texts as the declared types, NULL if they are not written that way."""
     out = []
     for field in schema.fields:
-        idx = F.array_position(F.col("_header"), F.lit(field.name)).cast("int")
-        text = F.when(idx > 0, F.get(F.col("_fields"), idx - 1))
-        text = F.when(text != "", text)
+        text = found[field.name]
         if isinstance(field.dataType, LongType):
             value = F.when(text.rlike(_CSV_INTEGER), text.try_cast("long"))
         elif isinstance(field.dataType, DoubleType):
@@ -160,4 +193,4 @@ def parse_csv(files: DataFrame, schema: StructType, path_col: str = "file_path",
         else:
             value = text
         out.append(value.cast(field.dataType).alias(field.name))
-    return rows.select(path_col, *carry, *out)
+    return out

@@ -14,6 +14,8 @@ from silverline.plans.bronze import BRONZE_SCHEMAS, RAW_SCHEMAS, check_entity
 from silverline.sources import landed
 from silverline.streaming.common import append_to_files, stream_table
 
+#: Columns that are read of a CSV file in a stream, where headers can't be looked at first.
+STREAM_CSV_COLUMNS = 50
 LANDED_FILE = StructType([
     StructField("file_path", StringType()), StructField("content", StringType()),
     StructField("landed_at", TimestampType())])
@@ -31,7 +33,8 @@ def arrivals_to_bronze(files: DataFrame, entity: str = "orders",
     mine = (files.filter((landed.entity_of("file_path") == F.lit(entity))
                          & landed.extension("file_path").isin(*landed.FILE_TYPES))
             .withColumn("pipeline_run_id", run_id_from_time("landed_at")))
-    rows = landed.read_raw(mine, None, RAW_SCHEMAS[entity], carry=["pipeline_run_id"])
+    rows = landed.read_raw(mine, None, RAW_SCHEMAS[entity], carry=["pipeline_run_id"],
+                           csv_columns=STREAM_CSV_COLUMNS)
     stamped = rows.withColumns({
         "source_file_name": base_name("file_path"),
         "ingestion_timestamp": F.current_timestamp(),
