@@ -40,39 +40,73 @@ RESULTS = "n_bytes long, n_removed long, n_spans long, kept_bytes binary"
 SPAN = ["_row", "first", "last"]
 #: Index families per chunk of text; keeps the sorted arrays of one small.
 FAMILIES = 16
-#: Suffixes that get one suffix array at a time.
-BATCH = 1 << 17
+#: Bytes of text that get one suffix array at a time, and suffixes whose bytes are held at once.
+BATCH, BLOCK = 1 << 17, 1 << 14
 
 
-class SuffixLevels:
-    """A logarithmic family of suffix arrays over the passages seen so far.
+class SuffixArray:
+    """Texts and the positions of their distinct suffixes, in order of the first ``length`` bytes.
 
-    A level is a sorted array of the distinct suffixes' first ``length`` bytes.
+    Only positions are sorted and kept, so an array takes about five bytes per
+    byte of text.  The suffixes' bytes are looked at in blocks.
     """
 
+    def __init__(self, data: np.ndarray, order: np.ndarray, length: int):
+        self.data, self.order, self.length = data, order.astype(np.int32), length
+
+    def heads(self, first: int = 0, last: int | None = None, step: int = 1) -> np.ndarray:
+        """The first ``length`` bytes of a range of suffixes."""
+        return _heads(self.data, self.order[first:last:step], self.length)
+
+    def places(self, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scan along sorted ``heads``: where each belongs, and whether it is there already."""
+        at, there = np.zeros(len(heads), np.int64), np.zeros(len(heads), bool)
+        block = np.maximum(np.searchsorted(self.heads(step=BLOCK), heads) - 1, 0)
+        edges = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
+        for low, high in zip(edges, edges[1:]):
+            start = int(block[low]) * BLOCK
+            own = self.heads(start, start + BLOCK + 1)
+            found = np.searchsorted(own, heads[low:high])
+            at[low:high] = start + found
+            there[low:high] = own[np.minimum(found, len(own) - 1)] == heads[low:high]
+        return at, there
+
+    def merge(self, other: SuffixArray) -> SuffixArray:
+        """Both arrays as one; no suffix may be in both."""
+        at = np.concatenate([self.places(other.heads(i, i + BLOCK))[0]
+                             for i in range(0, len(other.order), BLOCK)])
+        order = np.insert(self.order, at, other.order + len(self.data))
+        return SuffixArray(np.concatenate([self.data, other.data]), order, self.length)
+
+
+class SuffixLevels:
+    """A logarithmic family of suffix arrays over the passages seen so far."""
+
     def __init__(self, length: int):
-        self.kind, self.levels = f"S{length}", []
+        self.length, self.levels = length, []
 
     def add(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Which suffixes match an earlier one over the full length; learns the others."""
-        heads = np.ndarray(len(data) - int(self.kind[1:]) + 1, self.kind, data, strides=(1,))[starts]
+        heads = _heads(data, starts, self.length)
         order = np.argsort(heads, kind="stable")  # equal suffixes stay in order of arrival
         heads = heads[order]
         seen = np.append(False, heads[1:] == heads[:-1])
         for level in self.levels:
-            at = np.searchsorted(level, heads)
-            seen |= level[np.minimum(at, len(level) - 1)] == heads
-        new = heads[~seen]
-        while self.levels and len(self.levels[-1]) <= 2 * len(new):
-            level = self.levels.pop()
-            new = np.insert(level, np.searchsorted(level, new), new)
-        if len(new):
-            self.levels.append(new)
+            seen |= level.places(heads)[1]
         found = np.empty(len(starts), bool)
         found[order] = seen
+        if not seen.all():
+            new = SuffixArray(data, starts[order[~seen]], self.length)
+            while self.levels and len(self.levels[-1].order) <= 2 * len(new.order):
+                new = self.levels.pop().merge(new)
+            self.levels.append(new)
         return found
 
 
+def _heads(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    return np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))[starts]
+
+
 def _extreme(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The least or greatest of each ``width`` consecutive values, by doubling."""
     span = 1
@@ -135,12 +169,15 @@ def _may_repeat(segments: pa.Table, length: int) -> np.ndarray:
     """Segments whose anchor occurs again, in another segment or in themselves."""
     anchor = segments.column("anchor").to_numpy().view(np.uint64)
     _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
-    data, offsets = utf8(segments.column("segment"))
-    short = length // 4
-    n = np.diff(offsets) - short + 1
-    at = ranges(offsets[:-1], n)
-    own = run_hashes(data, at, at + short) == np.repeat(anchor, n)
-    return (size[group] > 1) | (row_sums(own, np.append(0, np.cumsum(n))) > 1)
+    short, twice = length // 4, []
+    for part in slices(segments.select(["anchor", "segment"]), "segment"):
+        data, offsets = utf8(part.column("segment"))
+        n = np.diff(offsets) - short + 1
+        at = ranges(offsets[:-1], n)
+        wanted = np.repeat(part.column("anchor").to_numpy().view(np.uint64), n)
+        own = run_hashes(data, at, at + short) == wanted
+        twice.append(row_sums(own, np.append(0, np.cumsum(n))) > 1)
+    return (size[group] > 1) | np.concatenate([np.empty(0, bool), *twice])
 
 
 def _earlier(segments: pa.Table, seen: SuffixLevels, length: int) -> pa.Table:
