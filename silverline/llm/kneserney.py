@@ -267,7 +267,7 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text, 4 << 20):
+            for part in slices(batch, text, 1 << 20):
                 tokens, rows = token_hashes(part, text)
                 seen, chance = model.scores(tokens, rows)
                 base = np.log10((seen + 0.1) / (n["tokens"] + 0.1 * (n["distinct"] + 1)))
