@@ -25,6 +25,9 @@ from silverline.session import work_dir
 
 #: Entries that a task merges before it sends them on.
 BUFFER = 4_000_000
+#: Ranges up to which a model is cut finely; beyond, each takes FULL_RANGE chunks of text.
+FEW_RANGES = 128
+FULL_RANGE = 4
 _END = np.uint64(0x5851F42D4C957F2D)
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -57,6 +60,15 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def range_count(chunks: int) -> int:
+    """Ranges of a model trained on so many chunks of text.
+
+    Every range of pairs sends to every range of words, and every scored slice
+    looks into every range, so a large corpus gets larger ranges, not many small ones.
+    """
+    return min(2 * chunks, max(FEW_RANGES, -(-chunks // FULL_RANGE)))
+
+
 def _edges(ranges: int) -> np.ndarray:
     return np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
@@ -116,7 +128,8 @@ class Model:
         return seen, np.log10(np.where(context[:, 0] > 0, higher, lower))
 
 
-@lru_cache(maxsize=4096)
+# Every slice visits all files in turn, so a cache that holds fewer would never hit.
+@lru_cache(maxsize=1 << 15)
 def _mapped(path: str) -> tuple[np.ndarray, np.ndarray] | None:
     if not os.path.exists(f"{path}.keys.npy"):
         return None
@@ -160,7 +173,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     place = urlparse(work_dir(docs.sparkSession, "language-model"))
     if place.scheme not in ("", "file"):
         raise ValueError("the model is memory-mapped: spark.checkpoint.dir must be a mounted folder")
-    folder, ranges = place.path, 2 * chunk_count(docs, text)
+    folder, ranges = place.path, range_count(chunk_count(docs, text))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = ([], []), 0
