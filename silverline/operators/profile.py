@@ -1,13 +1,14 @@
 """Column profiles and duplicate-key checks of a bronze table.
 
-A profile unpivots the chosen columns into (column, value) pairs and counts
-per pair, so a hot value is combined map-side and every column is profiled in
-one scan and one shuffle.
+An exact profile counts the values of each column on its own, so a task holds
+the distinct values of one column and a hot value is combined map-side.  An
+estimated profile unpivots all columns into (column, value) pairs in one scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +31,15 @@ def _unpivot(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def key_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Per column: rows, NULLs and distinct values (NULL counts as one value)."""
+    """Per column: rows, NULLs and distinct values (NULL counts as one value).
+
+    ``df`` is read once per column, each time for that column alone.
+    """
     cols = list(cols or df.columns)
     spark = df.sparkSession
-    per_value = _unpivot(df, cols).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n"))
+    per_value = reduce(DataFrame.unionByName, [
+        df.select(_as_text(df, c).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(c).alias("column_name"), "value", "n") for c in cols])
     # One zero-count row per column so that an empty table still gets its rows.
     names = spark.createDataFrame([(c,) for c in cols], "column_name string").select(
         "column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"))

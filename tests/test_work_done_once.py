@@ -6,6 +6,7 @@ Orders, audits and texts are made up for the tests.
 from __future__ import annotations
 
 from silverline.llm import kneserney
+from silverline.operators.profile import key_profile
 
 
 def test_a_large_model_has_few_ranges_and_the_same_scores(spark, monkeypatch):
@@ -19,3 +20,10 @@ def test_a_large_model_has_few_ranges_and_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(kneserney, "chunk_count", lambda docs, text: 750)
     ranges, large = scores()
     assert ranges < 200 and large == small
+
+
+def test_a_profile_counts_each_column_on_its_own(spark):
+    rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), (None, 1.0)], "k string, v double")
+    profile = key_profile(rows)
+    assert sorted(map(tuple, profile.collect())) == [("k", 3, 1, 2), ("v", 3, 0, 2)]
+    assert "Generate" not in profile._jdf.queryExecution().optimizedPlan().toString()
