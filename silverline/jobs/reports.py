@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline.jobs import defaults
@@ -85,15 +85,17 @@ def write_run_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every audit version stored in written order, each replacing its run's copy.
 
     The first write holds each run's earliest version; the second holds the
-    latest and replaces only those runs' documents.  Read back: one per run.
+    latest of the runs that have a later one and replaces only their documents.
+    Read back: one per run.
     """
     target = work_dir(spark, "audit-json")
-    versions = reports.audit_versions(_docs(spark, tables_dir))
+    versions = reports.audit_versions(_docs(spark, tables_dir)).withColumn(
+        "_versions", F.count(F.lit(1)).over(Window.partitionBy("pipeline_run_id")))
     fields = ["pipeline_run_id", *COUNT_COLUMNS, "dq_score", "top_rejection_reason",
               "load_date"]
     earliest = reports.latest_by(versions, ["pipeline_run_id"], [
         F.col("written_at").asc_nulls_last(), F.col("version_id").asc_nulls_last()])
-    latest = reports.latest_by(versions, ["pipeline_run_id"], [
+    latest = reports.latest_by(versions.filter("_versions > 1"), ["pipeline_run_id"], [
         F.col("written_at").desc_nulls_last(), F.col("version_id").desc_nulls_last()])
     write_documents(earliest.select(*fields), target)
     write_documents(latest.select(*fields), target)

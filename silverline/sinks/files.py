@@ -89,6 +89,9 @@ def write_run_documents(docs: DataFrame, path: str, key: str = "pipeline_run_id"
     a rewrite of one run leaves every other run's document in place.
     """
     # The folder is named by a copy, so the document itself keeps its run id.
+    # With version 2 of the commit, tasks move their own files into the staging
+    # folder, which would else be done one folder after another.
     (docs.withColumn(_DOCUMENT, F.col(key)).repartition(key).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
      .partitionBy(_DOCUMENT).json(path))

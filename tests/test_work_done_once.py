@@ -5,8 +5,13 @@ Orders, audits and texts are made up for the tests.
 
 from __future__ import annotations
 
+import json
+import tempfile
+
+from silverline.jobs import reports
 from silverline.llm import kneserney
 from silverline.operators.profile import key_profile
+from tests.test_run_reports import NOW, tables
 
 
 def test_a_large_model_has_few_ranges_and_the_same_scores(spark, monkeypatch):
@@ -22,6 +27,19 @@ def test_a_large_model_has_few_ranges_and_the_same_scores(spark, monkeypatch):
     assert ranges < 200 and large == small
 
 
+def test_single_versions_are_written_once(spark, monkeypatch):
+    folder, written = tempfile.mkdtemp(prefix="tables-"), []
+    docs = [(f"k{i}", f"v{i}", NOW, json.dumps({"pipeline_run_id": run, "raw_orders_count": i}))
+            for i, run in enumerate(["a", "b", "b", "c"])]
+    spark.createDataFrame(docs, "doc_key string, version_id string, written_at timestamp, body string").write.parquet(
+        f"{folder}/audit_docs.parquet")
+    store = reports.write_documents
+    monkeypatch.setattr(reports, "write_documents", lambda rows, path: (
+        written.append(sorted(r["pipeline_run_id"] for r in rows.collect())), store(rows, path)))
+    got = {r["pipeline_run_id"]: r["raw_orders_count"] for r in reports.write_run_documents(spark, folder).collect()}
+    assert got == {"a": 0, "b": 2, "c": 3} and written == [["a", "b", "c"], ["b"]]
+
+
 def test_a_profile_counts_each_column_on_its_own(spark):
     rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), (None, 1.0)], "k string, v double")
     profile = key_profile(rows)
