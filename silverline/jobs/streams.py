@@ -66,9 +66,10 @@ def _first_copies(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     schema = _schema(spark, tables_dir, "order_rows")
     for _ in range(RUNS):
         orders = common.stream_table(spark, tables_dir, "order_rows", schema)
-        firsts = validation.first_copies(orders)
-        common.upsert_batches(firsts, f"{root}/first_copies", f"{root}/checkpoint_first")
-    return common.latest_per_key(spark, f"{root}/first_copies", ["key"], firsts.schema)
+        copies = validation.copies(orders)
+        common.upsert_batches(copies, f"{root}/first_copies", f"{root}/checkpoint_first_copies",
+                              validation.first_copies)
+    return validation.first_copies(spark.read.schema(copies.schema).parquet(f"{root}/first_copies"))
 
 
 def stream_validate_orders(spark: SparkSession, tables_dir: str,

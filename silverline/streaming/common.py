@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,15 +43,17 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str,
     return run_available(writer)
 
 
-def upsert_batches(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def upsert_batches(stream: DataFrame, path: str, checkpoint: str,
+                   fold: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
     """Write each micro-batch of an update-mode stream to its own folder.
 
     A replayed batch rewrites exactly its own folder, so the table is the same
     whether or not a batch ran twice.  ``latest_per_key`` gives the current
-    value of every key.
+    value of every key.  ``fold`` reduces a batch before it is written; then the
+    reader combines the batches and the stream itself needs no state.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(
+        fold(batch).withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{path}/{BATCH}={batch_id}")
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(write_batch)

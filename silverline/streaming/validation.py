@@ -3,9 +3,9 @@
 A row's rules 1 to 9 depend only on the row, so its reason is final when it
 arrives.  The duplicate rule depends on every copy of the order id: the copy
 that ranks first (arrival order, then payload) is the one that may be valid,
-and it can arrive after the others.  So the stream keeps, per order id, the
-first-ranking copy seen so far (a streaming ``min`` aggregate; its state is
-one row per id) and, per run, the count of rows per row-level reason.  The
+and it can arrive after the others.  So each batch stores, per order id, its
+first-ranking copy, of which the least over all batches counts, and the stream
+keeps, per run, the count of rows per row-level reason.  The
 valid orders are the ids whose first copy passes rules 1 to 9; a run's
 duplicates are its passing rows that are not their id's first copy.
 """
@@ -35,12 +35,20 @@ def row_reasons(orders: DataFrame) -> DataFrame:
     return standardize_orders(orders).withColumn(ROW_REASON, first_failure(row_rules))
 
 
-def first_copies(orders: DataFrame) -> DataFrame:
-    """Per order id, the first-ranking copy seen so far (NULL ids are never valid)."""
+def copies(orders: DataFrame) -> DataFrame:
+    """Every copy of each order id with its row-level reason (NULL ids are never valid)."""
     labelled = row_reasons(orders).filter(F.col("order_id").isNotNull())
+    return labelled.select(F.col("order_id").alias("key"), F.struct(*FIRST_COPY).alias("first"))
+
+
+def first_copies(found: DataFrame) -> DataFrame:
+    """The first-ranking of the copies of each order id.
+
+    Copies are dealt by id before they are sorted.  Ids hardly repeat, so
+    sorting each input split first would hold it in memory and reduce nothing.
+    """
     # Struct comparison is field by field with NULL lowest: the ranking order.
-    return labelled.groupBy(F.col("order_id").alias("key")).agg(
-        F.min(F.struct(*FIRST_COPY)).alias("first"))
+    return found.repartition("key").groupBy("key").agg(F.min("first").alias("first"))
 
 
 def reason_counts(orders: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ Orders, audits and texts are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import json
 import tempfile
 
-from silverline.jobs import reports
+from silverline.jobs import reports, streams
 from silverline.llm import kneserney
 from silverline.operators.profile import key_profile
-from tests.test_run_reports import NOW, tables
+from tests.test_run_reports import NOW, order, tables
 
 
 def test_a_large_model_has_few_ranges_and_the_same_scores(spark, monkeypatch):
@@ -40,6 +41,13 @@ def test_single_versions_are_written_once(spark, monkeypatch):
     assert got == {"a": 0, "b": 2, "c": 3} and written == [["a", "b", "c"], ["b"]]
 
 
+def test_streamed_orders_are_not_held_as_state(spark):
+    root = tempfile.mkdtemp(prefix="orders-stream-")
+    valid = streams.stream_validate_orders(spark, tables(spark, [order(1, "r"), order(2, "r"), order(1, "r")]), root)
+    assert sorted(r["order_id"] for r in valid.collect()) == ["o1", "o2"]
+    assert glob.glob(f"{root}/checkpoint*/offsets") and not glob.glob(f"{root}/checkpoint*/state")
+
+
 def test_a_profile_counts_each_column_on_its_own(spark):
     rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), (None, 1.0)], "k string, v double")
     profile = key_profile(rows)
