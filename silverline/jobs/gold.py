@@ -133,7 +133,8 @@ def silver_to_gold(spark: SparkSession, tables_dir: str, run_id: str = defaults.
     product dimension update is applied against the stored dimension state.
     """
     root = (output_dir or work_dir(spark, "gold")).rstrip("/")
-    curated = silver_jobs.curated(spark, tables_dir, run_id)
+    # Stored once: every gold table reads this copy instead of curating the orders again.
+    curated = stored(silver_jobs.curated(spark, tables_dir, run_id), work_dir(spark, "curated-orders"))
     state = read_table(spark, tables_dir, DIM_STATE)
     result = gold.build_gold(curated, state, run_id, as_of)
     targets = gold.gold_targets(root)

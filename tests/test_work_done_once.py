@@ -9,7 +9,7 @@ import glob
 import json
 import tempfile
 
-from silverline.jobs import reports, streams
+from silverline.jobs import gold, reports, streams
 from silverline.llm import kneserney
 from silverline.operators.profile import key_profile
 from tests.test_run_reports import NOW, order, tables
@@ -41,6 +41,16 @@ def test_single_versions_are_written_once(spark, monkeypatch):
     assert got == {"a": 0, "b": 2, "c": 3} and written == [["a", "b", "c"], ["b"]]
 
 
+def test_gold_reads_orders_that_were_curated_once(spark):
+    folder = tables(spark, [order(1, "r"), order(2, "r"), order(1, "r")])
+    spark.createDataFrame([], "product_id string, product_name string, category string, brand string, "
+                              "effective_date date, end_date date, is_current boolean").write.parquet(
+        f"{folder}/product_dim_state.parquet")
+    mart = gold.silver_to_gold(spark, folder)
+    assert [(r["total_orders"], r["total_sales"]) for r in mart.collect()] == [(2, 5.0)]
+    assert not [path for path in mart.inputFiles() if folder in path]
+
+
 def test_streamed_orders_are_not_held_as_state(spark):
     root = tempfile.mkdtemp(prefix="orders-stream-")
     valid = streams.stream_validate_orders(spark, tables(spark, [order(1, "r"), order(2, "r"), order(1, "r")]), root)
