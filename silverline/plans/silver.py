@@ -154,6 +154,8 @@ def write_silver(orders: DataFrame, products: DataFrame, run_id: str, now: dt.da
     products_deduped = dedupe_products(products)
     curated = curated_orders(validated, products_deduped, run_id)
     overwrite_table(curated, targets.curated, ["load_date"])
+    # Read back, so that nothing below joins the orders with their products again.
+    curated = spark.read.schema(curated.schema).parquet(targets.curated).select(*curated.columns)
     overwrite_snapshot(large_quantities(curated), targets.large_quantities)
     add(quarantine(validated, ORDER_PAYLOAD, run_id), targets.rejected_orders, ["load_date"])
     add(quarantine(label_products(products), PRODUCT_RECORD, run_id),
@@ -164,8 +166,8 @@ def write_silver(orders: DataFrame, products: DataFrame, run_id: str, now: dt.da
     # The audit goes last: a run that failed above is never recorded as audited.
     add(audit_ops.audit_runs(validated, run_id, now), targets.audit_table, ["load_date"])
     write_run_documents(summary, targets.audit_documents)
-    # Outputs are returned as plans over the staged copy; re-reading the
-    # partitioned tables would only add a listing of every partition folder.
+    # The other outputs are returned as plans over the staged copy; re-reading
+    # their partitioned tables would only add a listing of every partition folder.
     return SilverResult(
         validated=validated,
         curated=curated,

@@ -9,7 +9,7 @@ import glob
 import json
 import tempfile
 
-from silverline.jobs import gold, reports, streams
+from silverline.jobs import gold, reports, silver, streams
 from silverline.llm import kneserney
 from silverline.operators.profile import key_profile
 from tests.test_run_reports import NOW, order, tables
@@ -51,6 +51,13 @@ def test_gold_reads_orders_that_were_curated_once(spark):
     assert not [path for path in mart.inputFiles() if folder in path]
 
 
+def test_silver_returns_the_stored_orders(spark):
+    root = tempfile.mkdtemp(prefix="silver-")
+    rows = silver.bronze_to_silver(spark, tables(spark, [order(1, "r"), order(2, "r"), order(1, "r")]), output_dir=root)
+    assert sorted(r["order_id"] for r in rows.collect()) == ["o1", "o2"]
+    assert all(f"{root}/orders_curated/" in path for path in rows.inputFiles())
+
+
 def test_streamed_orders_are_not_held_as_state(spark):
     root = tempfile.mkdtemp(prefix="orders-stream-")
     valid = streams.stream_validate_orders(spark, tables(spark, [order(1, "r"), order(2, "r"), order(1, "r")]), root)
