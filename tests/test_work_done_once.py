@@ -12,6 +12,8 @@ import tempfile
 from silverline.jobs import gold, reports, silver, streams
 from silverline.llm import kneserney
 from silverline.operators.profile import key_profile
+from silverline.schemas import BRONZE_ORDER
+from silverline.streaming import validation
 from tests.test_run_reports import NOW, order, tables
 
 
@@ -70,3 +72,11 @@ def test_a_profile_counts_each_column_on_its_own(spark):
     profile = key_profile(rows)
     assert sorted(map(tuple, profile.collect())) == [("k", 3, 1, 2), ("v", 3, 0, 2)]
     assert "Generate" not in profile._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copies_are_dealt_by_id_before_they_are_sorted(spark):
+    orders = spark.createDataFrame([order(1, "r", 2), order(1, "r", 1), order(2, "r")], BRONZE_ORDER)
+    firsts = validation.first_copies(validation.copies(orders))
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+    assert sorted((r["key"], r["first"]["quantity"]) for r in firsts.collect()) == [("o1", 1), ("o2", 1)]
