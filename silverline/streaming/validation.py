@@ -21,6 +21,8 @@ from silverline.operators.dedup import ARRIVAL_ORDER, ORDER_PAYLOAD
 from silverline.operators.rules import DUPLICATE_ORDER_ID, REASON, first_failure, order_rules
 
 ROW_REASON = "row_reason"
+#: Copies that one task sorts, about 100 MB of memory.
+COPIES_PER_TASK = 250_000
 # Columns kept with each order id's first copy, ranking columns first.
 FIRST_COPY = (*ARRIVAL_ORDER, *ORDER_PAYLOAD, "order_id", "pipeline_run_id",
               "order_status_std", "order_timestamp", ROW_REASON)
@@ -46,9 +48,11 @@ def first_copies(found: DataFrame) -> DataFrame:
 
     Copies are dealt by id before they are sorted.  Ids hardly repeat, so
     sorting each input split first would hold it in memory and reduce nothing.
+    They are counted first: more copies go to more tasks, not to larger ones.
     """
+    tasks = found.count() // COPIES_PER_TASK + 1
     # Struct comparison is field by field with NULL lowest: the ranking order.
-    return found.repartition("key").groupBy("key").agg(F.min("first").alias("first"))
+    return found.repartition(tasks, "key").groupBy("key").agg(F.min("first").alias("first"))
 
 
 def reason_counts(orders: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ import glob
 import json
 import tempfile
 
+from pyspark.sql import functions as F
+
 from silverline.jobs import gold, reports, silver, streams
 from silverline.llm import kneserney
 from silverline.operators.profile import key_profile
@@ -80,3 +82,10 @@ def test_copies_are_dealt_by_id_before_they_are_sorted(spark):
     plan = firsts._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
     assert sorted((r["key"], r["first"]["quantity"]) for r in firsts.collect()) == [("o1", 1), ("o2", 1)]
+
+
+def test_more_copies_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(validation, "COPIES_PER_TASK", 20)
+    found = spark.range(1000).select(F.col("id").alias("key"), F.struct("id").alias("first"))
+    held = validation.first_copies(found).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 1000 and max(r["count"] for r in held) < 60
