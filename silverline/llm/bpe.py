@@ -27,7 +27,7 @@ from silverline.llm.tokens import BATCH_BYTES, PieceEncoder, lists
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Bytes of a short word; short words are merged many at a time.
-SHORT = (8, 16, 32)
+SHORT = (4, 6, 8, 10, 12, 16, 24, 32)
 _NEVER = 1 << 30
 
 
@@ -79,33 +79,33 @@ class BytePairs:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of neighbours."""
-        key = np.where((left < 0) | (right < 0), -1, left * self.size + right)
+        key = np.where((left < 0) | (right < 0), -1, left.astype(np.int64) * self.size + right)
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.order[at], _NEVER)
 
     def short_words(self, parts: np.ndarray) -> np.ndarray:
         """Merge the words in the rows of ``parts``; -1 fills what a row doesn't need."""
         done = np.full_like(parts, -1)
-        row, column = np.arange(len(parts)), np.arange(parts.shape[1])
-        ranks = np.full(parts.shape, _NEVER)
-        ranks[:, :-1] = self.ranks(parts[:, :-1], parts[:, 1:])
+        row, column = np.arange(len(parts)), np.arange(parts.shape[1], dtype=np.int32)
+        ranks = np.full(parts.shape, _NEVER, np.int32)
+        before, after = np.nonzero(parts[:, 1:] >= 0)
+        ranks[before, after] = self.ranks(parts[before, after], parts[before, after + 1])
         while len(row):
             at = ranks.argmin(1)
             least = ranks[np.arange(len(row)), at]
             going = least < _NEVER
-            done[row[~going]] = parts[~going]
-            row, parts, ranks, at, least = (x[going] for x in (row, parts, ranks, at, least))
+            if not going.all():
+                done[row[~going]] = parts[~going]
+                row, parts, ranks, at, least = (x[going] for x in (row, parts, ranks, at, least))
             each = np.arange(len(row))
             # Delete the boundary: what stands right of it moves left by one.
-            source = np.minimum(column + (column > at[:, None]), len(column) - 1)
-            parts = np.take_along_axis(parts, source, 1)
+            moves = column[:-1] >= at[:, None].astype(np.int32)
+            np.copyto(ranks[:, :-1], ranks[:, 1:], where=moves)
+            np.copyto(parts[:, :-1], parts[:, 1:], where=moves)
             parts[:, -1] = -1
             parts[each, at] = self.merged[least]
-            source = np.minimum(column + (column >= at[:, None]), len(column) - 1)
-            ranks = np.take_along_axis(ranks, source, 1)
-            after = np.minimum(at + 1, len(column) - 1)
-            ranks[each, at] = self.ranks(parts[each, at],
-                                         np.where(after > at, parts[each, after], -1))
+            # The last column is always free, so every merged part has a right neighbour.
+            ranks[each, at] = self.ranks(parts[each, at], parts[each, at + 1])
             left = np.flatnonzero(at)
             ranks[left, at[left] - 1] = self.ranks(parts[left, at[left] - 1], parts[left, at[left]])
         return done
@@ -144,6 +144,8 @@ class BytePairs:
     def _folded(self, text: str) -> str:
         if not self.lower:
             return text
+        if text.isascii():
+            return text.lower()
         text = unicodedata.normalize("NFC", text)
         return text.lower() if "Σ" not in text else "".join(c.lower() for c in text)
 
@@ -161,7 +163,7 @@ class BytePairs:
         kind[special] = len(SHORT) + 1
         for k, width in enumerate(SHORT):
             rows = np.flatnonzero(kind == k)
-            table = np.full((len(rows), width + 1), -1)
+            table = np.full((len(rows), width + 1), -1, np.int32)
             table[np.repeat(np.arange(len(rows)), size[rows]),
                   ranges(np.zeros(len(rows), int), size[rows])] = parts[
                       ranges(offsets[rows], size[rows])]

@@ -52,7 +52,7 @@ def frequent_pieces(docs: DataFrame, tokenizer: str, text: str,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("piece"))
-            _, n = encoder(tokenizer).pieces(batch.column("piece").to_pylist())
+            _, n = encoder(tokenizer).pieces(batch.column("piece").cast(pa.binary()).to_pylist())
             hashes = run_hashes(data, offsets[:-1], offsets[1:])
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)],
                                              names=["hash", "n"])
@@ -91,7 +91,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text",
         if len(rare):
             size = cuts[rare + 1] - cuts[rare]
             coded = from_utf8(data[ranges(cuts[rare], size)], np.append(0, np.cumsum(size)))
-            coded = coded.cast(pa.string()).dictionary_encode()
+            coded = coded.dictionary_encode()
             _, found = encoder(tokenizer).pieces(coded.dictionary.to_pylist())
             n[rare] = found[coded.indices.to_numpy()]
         return n

@@ -26,9 +26,9 @@ from silverline.session import work_dir
 
 
 def tokenize(docs: DataFrame, tokenizer: str, key: str, text: str, end_id: int) -> DataFrame:
-    """Each document's ids with ``end_id`` last, its partition, and its offset there."""
+    """Each document's ids with ``end_id`` last, how many, its partition, and its offset there."""
     columns = [docs.select(F.col(key)).schema[0],
-               *StructType.fromDDL("_part int, _at long, ids array<int>").fields]
+               *StructType.fromDDL("_part int, _at long, doc_tokens long, ids array<int>").fields]
     schema = StructType(columns)
     arrow = to_arrow_schema(schema)
 
@@ -42,7 +42,7 @@ def tokenize(docs: DataFrame, tokenizer: str, key: str, text: str, end_id: int)
                 closed = np.full(ends[-1], end_id, np.int32)
                 closed[ranges(ends - n - 1, n)] = ids
                 yield from pa.table(
-                    [rows.column(key), np.full(len(n), part), at + ends - n - 1,
+                    [rows.column(key), np.full(len(n), part), at + ends - n - 1, n + 1,
                      lists(closed, np.append(0, ends))], names=schema.names).cast(arrow).to_batches()
                 at += int(ends[-1])
 
@@ -65,12 +65,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     folder = work_dir(docs.sparkSession, "tokens")
     tokenize(docs, tokenizer, key, text, end_id).write.parquet(folder)
     tokens = docs.sparkSession.read.parquet(folder)
-    # One row per partition of the first pass, small however long the stream is.
+    # One row per partition of the first pass, small however long the stream is.  The
+    # totals come from the stored counts, so the ids are read only once, to be cut.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (tokens.groupBy("_part").agg(F.sum(F.size("ids")).alias("_total"))
+    bases = (tokens.groupBy("_part").agg(F.sum("doc_tokens").alias("_total"))
              .select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base")))
     placed = tokens.join(F.broadcast(bases), "_part").select(
-        key, "ids", F.size("ids").cast("long").alias("doc_tokens"),
+        key, "ids", "doc_tokens",
         (F.col("_base") + F.col("_at")).alias("_first"))
     whole = F.lit(length).cast("long")
     last = F.floor((F.col("_first") + F.col("doc_tokens") - 1) / whole)

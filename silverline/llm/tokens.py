@@ -16,7 +16,7 @@ from silverline.llm.textarrays import _SPACE, from_utf8, ranges, utf8
 
 #: Text bytes encoded at once: more text repeats more pieces.
 BATCH_BYTES = 2 << 20
-#: Distinct pieces that a worker remembers before it starts afresh.
+#: Distinct pieces that a worker remembers; those not seen for long are forgotten.
 CACHE_PIECES = 400_000
 
 _MARK = np.isin(np.arange(256), list(b".,;:!?"))
@@ -47,18 +47,25 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode, self.known = encode, {}
-
-    def pieces(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of these pieces one after another, and how many each has."""
-        if len(self.known) > CACHE_PIECES:
-            self.known.clear()
-        new = [p for p in distinct if p not in self.known]
-        if new:
-            ids, n = self.encode(new)
-            raw, ends = ids.astype(np.uint32).tobytes(), (4 * np.cumsum(n)).tolist()
-            self.known.update(zip(new, map(raw.__getitem__, map(slice, [0, *ends], ends))))
-        found = [self.known[p] for p in distinct]
+        self.encode, self.known, self.older = encode, {}, {}
+
+    def pieces(self, distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these UTF-8 pieces one after another, and how many each has."""
+        if len(self.known) > CACHE_PIECES // 2:
+            self.known, self.older = {}, self.known
+        found = [*map(self.known.get, distinct)]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing and self.older:
+            for i in missing:
+                if (ids := self.older.get(distinct[i])) is not None:
+                    found[i] = self.known[distinct[i]] = ids
+            missing = [i for i in missing if found[i] is None]
+        if missing:
+            ids, n = self.encode([distinct[i].decode() for i in missing])
+            raw, start = ids.astype(np.uint32).tobytes(), 0
+            for i, end in zip(missing, (4 * np.cumsum(n)).tolist()):
+                found[i] = self.known[distinct[i]] = raw[start:end]
+                start = end
         return (np.frombuffer(b"".join(found), np.uint32),
                 np.fromiter(map(len, found), np.int64, len(found)) // 4)
 
@@ -68,8 +75,10 @@ class PieceEncoder:
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
         cuts = piece_offsets(data, offsets)
-        coded = from_utf8(data, cuts).cast(pa.string()).dictionary_encode()
-        ids, n = self.pieces(coded.dictionary.to_pylist())
+        coded = from_utf8(data, cuts).dictionary_encode()
+        distinct, ends = utf8(coded.dictionary)
+        distinct, ends = distinct.tobytes(), ends.tolist()
+        ids, n = self.pieces([*map(distinct.__getitem__, map(slice, ends, ends[1:]))])
         piece = coded.indices.to_numpy()
         ends = np.append(0, np.cumsum(n[piece]))
         return (ids[ranges((np.cumsum(n) - n)[piece], n[piece])],

@@ -9,10 +9,12 @@ import glob
 import json
 import tempfile
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from silverline.jobs import gold, reports, silver, streams
-from silverline.llm import kneserney
+from silverline.llm import kneserney, tokens
 from silverline.operators.profile import key_profile
 from silverline.schemas import BRONZE_ORDER
 from silverline.streaming import validation
@@ -89,3 +91,18 @@ def test_more_copies_go_to_more_tasks(spark, monkeypatch):
     found = spark.range(1000).select(F.col("id").alias("key"), F.struct("id").alias("first"))
     held = validation.first_copies(found).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in held) == 1000 and max(r["count"] for r in held) < 60
+
+
+def test_pieces_that_keep_coming_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_PIECES", 8)
+    seen = []
+
+    def lengths(texts):
+        seen.extend(texts)
+        return np.array([*map(len, texts)]), np.ones(len(texts), np.int64)
+
+    encoder = tokens.PieceEncoder(lengths)
+    for i in range(20):
+        ids, offsets = encoder.rows(pa.chunked_array([["often", f"rare{i:04}", None, "often"]]))
+        assert ids.tolist() == [5, 8, 5] and offsets.tolist() == [0, 1, 2, 2, 3]
+    assert len(seen) == len(set(seen)) == 21
