@@ -16,6 +16,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,11 +24,13 @@ from silverline.llm.repeats import chunk_count, pack, unpack
 from silverline.llm.textarrays import mixed, run_hashes, slices, utf8, words
 from silverline.session import work_dir
 
-#: Entries that a task merges before it sends them on.
-BUFFER = 4_000_000
+#: Words and word pairs that a task holds before it counts them and sends the counts on.
+BUFFER = 6_000_000
 #: Ranges up to which a model is cut finely; beyond, each takes FULL_RANGE chunks of text.
 FEW_RANGES = 128
 FULL_RANGE = 4
+#: What ranges add up to: words and pairs, and how many of them have a count of 1 to 4.
+TOTALS = ("distinct", "tokens", "pairs", *(f"pairs_{i}" for i in range(1, 5)), *(f"next_{i}" for i in range(1, 5)))
 _END = np.uint64(0x5851F42D4C957F2D)
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -53,6 +56,13 @@ def pair_keys(tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return (before & ~_LOW) | (tokens >> _HALF)
 
 
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and how often each occurs; ``keys`` is sorted in place."""
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.diff(np.append(first, len(keys))).astype(np.uint64)
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
@@ -83,12 +93,12 @@ def _rows(kind: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Re
          pa.array([pack(c) for _, _, c in parts], pa.binary())], names=["kind", "part", "keys", "counts"])
 
 
-def _noted(numbers: list[int], sent: list[pa.RecordBatch]) -> pa.Table:
-    """Packed rows and one more that carries a few totals."""
+def _noted(part: int, totals: dict[str, int], sent: list[pa.RecordBatch]) -> pa.Table:
+    """Packed rows and one more that carries some totals of a range."""
+    numbers = np.array([totals.get(name, 0) for name in TOTALS], "<i8")
     note = pa.RecordBatch.from_arrays(
-        [pa.array([-1], pa.int32()), pa.array([0], pa.int32()),
-         pa.array([np.array(numbers, "<i8").tobytes()]), pa.array([b""])],
-        names=["kind", "part", "keys", "counts"])
+        [pa.array([-1], pa.int32()), pa.array([part], pa.int32()),
+         pa.array([numbers.tobytes()]), pa.array([b""])], names=["kind", "part", "keys", "counts"])
     return pa.Table.from_batches([*sent, note])
 
 
@@ -159,8 +169,9 @@ def discounts(n: list[int]) -> list[float]:
     return [float(np.clip(d, 0.05 * (i + 1), 0.999 * (i + 1))) for i, d in enumerate(found)]
 
 
-def _few(counts: np.ndarray) -> list[int]:
-    return np.bincount(np.minimum(counts, 5).astype(int), minlength=6)[1:5].tolist()
+def _few(name: str, counts: np.ndarray) -> dict[str, int]:
+    found = np.bincount(np.minimum(counts, 5).astype(int), minlength=6)
+    return {f"{name}_{i}": int(found[i]) for i in range(1, 5)}
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
@@ -181,15 +192,15 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         def flush() -> Iterator[pa.RecordBatch]:
             for kind, found in enumerate(held):
                 if found:
-                    yield _rows(kind, *_summed(*(np.concatenate(x) for x in zip(*found))), ranges)
-                found.clear()
+                    keys = np.concatenate(found)
+                    found.clear()
+                    yield _rows(kind, *_counted(keys), ranges)
 
         for batch in batches:
             for part in slices(batch, text):
                 tokens, rows = token_hashes(part, text)
                 for found, keys in zip(held, (tokens, mixed(pair_keys(tokens, rows)))):
-                    keys, n = np.unique(keys, return_counts=True)
-                    found.append((keys, n.astype(np.uint64)))
+                    found.append(keys)
                     size += len(keys)
                 if size > BUFFER:
                     yield from flush()
@@ -197,7 +208,6 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         yield from flush()
 
     packed = "kind int, part int, keys binary, counts binary"
-    totals = "name string, numbers array<long>"
 
     def merge(table: pa.Table) -> tuple[int, int, np.ndarray, np.ndarray]:
         kind, part = table.column("kind")[0].as_py(), table.column("part")[0].as_py()
@@ -210,19 +220,19 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         os.makedirs(folder, exist_ok=True)
         _store(f"{folder}/{('word', 'pair')[kind]}-{part}", keys, n)
         if not kind:
-            return _noted([0, len(keys), int(n.sum())], [])
+            return _noted(part, {"distinct": len(keys), "tokens": int(n.sum())}, [])
         plain = unmixed(keys)
         sent = [_rows(2, *_summed(mixed(plain & _LOW), np.ones_like(n)), ranges)]
         for k in range(4):  # the occurrences, then the pairs that occur once, twice and more
             chosen = slice(None) if not k else (np.minimum(n, 3) == k)
             sent.append(_rows(3 + k, *_summed(mixed(plain[chosen] >> _HALF), np.ones_like(n[chosen])
                                               if k else n), ranges))
-        return _noted([1, len(keys), *_few(n)], sent)
+        return _noted(part, {"pairs": len(keys)} | _few("pairs", n), sent)
 
     def gather(table: pa.Table) -> pa.Table:
-        """Write a range of continuation counts and of context totals."""
+        """Write a range of continuation counts and of context totals; return the range's totals."""
         part, kinds = table.column("part")[0].as_py(), table.column("kind").to_numpy()
-        found = {int(k): merge(table.filter(pa.array(kinds == k)))[2:] for k in np.unique(kinds)}
+        found = {int(k): merge(table.filter(pa.array(kinds == k)))[2:] for k in np.unique(kinds[kinds >= 0])}
         keys, n = found.get(2, (np.empty(0, np.uint64),) * 2)
         if len(keys):
             _store(f"{folder}/next-{part}", keys, n)
@@ -232,22 +242,17 @@ def train(docs: DataFrame, text: str = "text") -> Model:
                 if 3 + k in found:
                     values[np.searchsorted(context, found[3 + k][0]), k] = found[3 + k][1]
             _store(f"{folder}/context-{part}", context, values)
-        return pa.table([pa.array(["next"]), pa.array([_few(n)], pa.list_(pa.int64()))],
-                        names=["name", "numbers"])
-
-    counted = docs.select(text).mapInArrow(count, packed)
-    # Written as Parquet, which compresses the packed counts; a checkpoint would not.
-    between = work_dir(docs.sparkSession, "word-counts")
-    counted.groupBy("kind", "part").applyInArrow(store, packed).write.parquet(between)
-    stored = docs.sparkSession.read.parquet(between)
-    # One short row per range.
-    notes = [np.frombuffer(x, "<i8").tolist() for x in
-             stored.filter("kind = -1").select("keys").toArrow().column("keys").to_pylist()]
-    lower = stored.filter("kind >= 0").groupBy("part").applyInArrow(gather, totals).toArrow()
-    total = lambda rows, size: np.sum([np.zeros(size, int), *rows], axis=0).tolist()
-    distinct, tokens = total([x[1:] for x in notes if x[0] == 0], 2)
-    pairs, *few = total([x[1:] for x in notes if x[0] == 1], 5)
-    few_next = total(lower.column("numbers").to_pylist(), 4)
+        notes = [np.frombuffer(x.as_py(), "<i8") for x in table.column("keys").filter(pa.array(kinds < 0))]
+        totals = dict(zip(TOTALS, np.sum([np.zeros(len(TOTALS), int), *notes], axis=0).tolist()))
+        return pa.Table.from_pylist([totals | _few("next", n)])
+
+    # Both steps are one job, so the counts between them are shuffled but never stored.
+    totals = (docs.select(text).mapInArrow(count, packed)
+              .groupBy("kind", "part").applyInArrow(store, packed)
+              .groupBy("part").applyInArrow(gather, ", ".join(f"{name} long" for name in TOTALS))
+              .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in TOTALS)).first().asDict())
+    distinct, tokens, pairs = totals["distinct"], totals["tokens"], totals["pairs"]
+    few, few_next = ([totals[f"{name}_{i}"] for i in range(1, 5)] for name in ("pairs", "next"))
     below = discounts(few_next)
     rest = below[0] * few_next[0] + below[1] * few_next[1] + below[2] * max(distinct - sum(few_next[:2]), 0)
     return Model(folder, ranges, {"tokens": tokens, "distinct": distinct, "pairs": pairs,

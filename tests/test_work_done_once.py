@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from silverline.jobs import gold, reports, silver, streams
-from silverline.llm import kneserney, tokens
+from silverline.llm import kneserney, textarrays, tokens
 from silverline.operators.profile import key_profile
 from silverline.schemas import BRONZE_ORDER
 from silverline.streaming import validation
@@ -34,6 +34,16 @@ def test_a_large_model_has_few_ranges_and_the_same_scores(spark, monkeypatch):
     assert ranges < 200 and large == small
 
 
+def test_a_model_is_all_that_training_stores(spark, monkeypatch):
+    texts = spark.createDataFrame([("a b a b",), ("B c",), (None,)], "text string")
+    stored, place = [], kneserney.work_dir
+    monkeypatch.setattr(kneserney, "work_dir", lambda spark, purpose: (stored.append(purpose), place(spark, purpose))[1])
+    numbers = kneserney.train(texts).numbers
+    assert stored == ["language-model"]
+    # Pairs, with | for an end: |a ab ba b| |b bc c| ||, of which ab occurs twice.
+    assert (numbers["tokens"], numbers["distinct"], numbers["pairs"]) == (9, 4, 8)
+
+
 def test_single_versions_are_written_once(spark, monkeypatch):
     folder, written = tempfile.mkdtemp(prefix="tables-"), []
     docs = [(f"k{i}", f"v{i}", NOW, json.dumps({"pipeline_run_id": run, "raw_orders_count": i}))
@@ -106,3 +116,10 @@ def test_pieces_that_keep_coming_are_encoded_once(monkeypatch):
         ids, offsets = encoder.rows(pa.chunked_array([["often", f"rare{i:04}", None, "often"]]))
         assert ids.tolist() == [5, 8, 5] and offsets.tolist() == [0, 1, 2, 2, 3]
     assert len(seen) == len(set(seen)) == 21
+
+
+def test_a_column_of_texts_is_not_copied():
+    texts = pa.chunked_array([["some", None, "texts"]]).fill_null("")
+    data, offsets = textarrays.utf8(texts)
+    assert data.tobytes() == b"sometexts" and offsets.tolist() == [0, 4, 4, 9]
+    assert data.ctypes.data == texts.chunk(0).buffers()[2].address
