@@ -12,6 +12,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,9 @@ class BytePairs:
         letters = sorted(byte, key=byte.get)
         self.inner = np.array([vocabulary[c] for c in letters])
         self.last = np.array([vocabulary[c + self.end] for c in letters])
+        #: Merge rank of each two bytes inside a word, and of the last two.
+        self.inside = self.ranks(self.inner[:, None], self.inner).astype(np.int32)
+        self.closing = self.ranks(self.inner[:, None], self.last).astype(np.int32)
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         texts = {i: bytes(byte[c] for c in token.removesuffix(self.end)) + b" " * bool(
             self.end and token.endswith(self.end))
@@ -83,13 +87,13 @@ class BytePairs:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.order[at], _NEVER)
 
-    def short_words(self, parts: np.ndarray) -> np.ndarray:
-        """Merge the words in the rows of ``parts``; -1 fills what a row doesn't need."""
+    def short_words(self, parts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Merge the words in the rows of ``parts``; -1 fills what a row doesn't need.
+
+        ``ranks`` has the merge rank of each part with the next one.
+        """
         done = np.full_like(parts, -1)
         row, column = np.arange(len(parts)), np.arange(parts.shape[1], dtype=np.int32)
-        ranks = np.full(parts.shape, _NEVER, np.int32)
-        before, after = np.nonzero(parts[:, 1:] >= 0)
-        ranks[before, after] = self.ranks(parts[before, after], parts[before, after + 1])
         while len(row):
             at = ranks.argmin(1)
             least = ranks[np.arange(len(row)), at]
@@ -132,10 +136,6 @@ class BytePairs:
 
     def split(self, text: str) -> list[str]:
         """The words and special tokens of a piece of text."""
-        if self.lower:
-            text = text.strip()
-        if text.removeprefix(" ").isalpha():
-            return [self._folded(text)]
         out = []
         for part in self.cut.split(text):
             out += [part] if part in self.special else self.words.findall(self._folded(part))
@@ -147,27 +147,40 @@ class BytePairs:
         if text.isascii():
             return text.lower()
         text = unicodedata.normalize("NFC", text)
-        return text.lower() if "Σ" not in text else "".join(c.lower() for c in text)
+        return text.replace("Σ", "σ").lower()  # never its form for word ends
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
-        split = [self.split(t) for t in texts]
-        words = [w for ws in split for w in ws]
+        if self.lower:
+            texts = [t.strip() for t in texts]
+        # Most texts are one word; these are folded all at once.
+        single = [t.removeprefix(" ").isalpha() for t in texts]
+        folded = self._folded("\n".join(compress(texts, single))).split("\n")
+        # Folding can part a letter from its mark, which ends a word.
+        alone = ([w] if not self.lower or w.isalpha() else self.words.findall(w) for w in folded)
+        split = [next(alone) if one else self.split(t) for t, one in zip(texts, single)]
+        words = [*chain.from_iterable(split)]
         data, offsets = utf8(pa.array(words, pa.string()))
         size = np.diff(offsets)
         parts = self.inner[data]
         parts[offsets[1:] - 1] = self.last[data[offsets[1:] - 1]]
+        ranks = np.full(len(data), _NEVER, np.int32)
+        ranks[:-1] = self.inside[data[:-1], data[1:]]
+        two = offsets[1:][size > 1]
+        ranks[two - 2] = self.closing[data[two - 2], data[two - 1]]
+        ranks[offsets[1:] - 1] = _NEVER
         ids, n = [], np.ones(len(words), np.int64)
         kind = np.searchsorted(SHORT, size)
-        special = np.array([w in self.special for w in words], bool)
+        special = np.fromiter(map(self.special.__contains__, words), bool, len(words))
         kind[special] = len(SHORT) + 1
         for k, width in enumerate(SHORT):
             rows = np.flatnonzero(kind == k)
-            table = np.full((len(rows), width + 1), -1, np.int32)
-            table[np.repeat(np.arange(len(rows)), size[rows]),
-                  ranges(np.zeros(len(rows), int), size[rows])] = parts[
-                      ranges(offsets[rows], size[rows])]
-            table = self.short_words(table)
+            column = np.arange(width + 1)
+            used = column < size[rows, None]
+            at = (offsets[rows, None] + column)[used]
+            table, first = np.full(used.shape, -1, np.int32), np.full(used.shape, _NEVER, np.int32)
+            table[used], first[used] = parts[at], ranks[at]
+            table = self.short_words(table, first)
             n[rows] = (table >= 0).sum(1)
             ids.append((rows, table[table >= 0]))
         for row in np.flatnonzero(kind >= len(SHORT)):

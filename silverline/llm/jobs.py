@@ -63,7 +63,9 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
-            sums = [zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in ids]
+            ends = 4 * np.append(0, np.cumsum(ids.value_lengths()))
+            raw = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes())
+            sums = [*map(zlib.crc32, map(raw.__getitem__, map(slice, ends[:-1], ends[1:])))]
             at = batch.schema.get_field_index("ids")
             yield batch.set_column(at, "ids_crc32", pa.array(np.array(sums, np.int64)))
 

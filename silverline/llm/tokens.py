@@ -8,6 +8,7 @@ worker encodes each distinct piece once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ BATCH_BYTES = 1 << 19
 #: Distinct pieces that a worker remembers; those not seen for long are forgotten.
 CACHE_PIECES = 400_000
 
-_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+_MARK = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
 
@@ -44,31 +45,43 @@ class PieceEncoder:
     """Encodes rows of text through a bounded cache of pieces.
 
     ``encode`` gives the token ids of some strings one after another, and how
-    many each string has.
+    many each string has.  Pieces are numbered, and their ids lie in one array.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode, self.known, self.older = encode, {}, {}
+        self.encode, self.known, self.calls = encode, {}, 0
+        self.ids, self.ends, self.used = np.empty(0, np.uint32), np.zeros(1, np.int64), np.empty(0, np.int32)
+
+    def forget(self) -> None:
+        """Keep the half of the pieces that came last."""
+        kept = np.sort(np.argsort(-self.used, kind="stable")[:CACHE_PIECES // 2])
+        n = np.diff(self.ends)[kept]
+        number = np.full(len(self.used), -1)
+        number[kept] = np.arange(len(kept))
+        number = number.tolist()
+        self.known = {piece: number[i] for piece, i in self.known.items() if number[i] >= 0}
+        self.ids = self.ids[ranges(self.ends[kept], n)]
+        self.ends, self.used = np.append(0, np.cumsum(n)), self.used[kept]
 
     def pieces(self, distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of these UTF-8 pieces one after another, and how many each has."""
-        if len(self.known) > CACHE_PIECES // 2:
-            self.known, self.older = {}, self.known
-        found = [*map(self.known.get, distinct)]
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        if missing and self.older:
-            for i in missing:
-                if (ids := self.older.get(distinct[i])) is not None:
-                    found[i] = self.known[distinct[i]] = ids
-            missing = [i for i in missing if found[i] is None]
-        if missing:
-            ids, n = self.encode([distinct[i].decode() for i in missing])
-            raw, start = ids.astype(np.uint32).tobytes(), 0
-            for i, end in zip(missing, (4 * np.cumsum(n)).tolist()):
-                found[i] = self.known[distinct[i]] = raw[start:end]
-                start = end
-        return (np.frombuffer(b"".join(found), np.uint32),
-                np.fromiter(map(len, found), np.int64, len(found)) // 4)
+        if len(self.used) > CACHE_PIECES:
+            self.forget()
+        at = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            new = [*map(distinct.__getitem__, missing.tolist())]
+            ids, n = self.encode([*map(bytes.decode, new)])
+            first = len(self.used)
+            at[missing] = np.arange(first, first + len(new))
+            self.known.update(zip(new, range(first, first + len(new))))
+            self.ids = np.append(self.ids, ids.astype(np.uint32))
+            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(n))
+            self.used = np.append(self.used, np.zeros(len(new), np.int32))
+        self.calls += 1
+        self.used[at] = self.calls
+        n = self.ends[at + 1] - self.ends[at]
+        return self.ids[ranges(self.ends[at], n)], n
 
     def rows(self, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows one after another, and the offsets of the rows."""
@@ -77,9 +90,7 @@ class PieceEncoder:
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
         cuts = piece_offsets(data, offsets)
         coded = from_utf8(data, cuts).dictionary_encode()
-        distinct, ends = utf8(coded.dictionary)
-        distinct, ends = distinct.tobytes(), ends.tolist()
-        ids, n = self.pieces([*map(distinct.__getitem__, map(slice, ends, ends[1:]))])
+        ids, n = self.pieces(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         piece = coded.indices.to_numpy()
         ends = np.append(0, np.cumsum(n[piece]))
         return (ids[ranges((np.cumsum(n) - n)[piece], n[piece])],

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from silverline.llm.bpe import encode_texts
+from silverline.llm.bpe import BytePairs, encode_texts
 from silverline.llm.components import connected_components
 from silverline.llm.counts import count_tokens
 from silverline.llm.exact import mark_duplicates
@@ -161,6 +161,21 @@ def test_encoding_equals_the_library(docs, tokenizers):
         assert r.n_tokens == len(known.encode(r.text or "", add_special_tokens=False).ids)
 
 
+def test_single_words_are_folded_together(tokenizers, monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    known, calls, fold = Tokenizer.from_file(path), [], BytePairs._folded
+    monkeypatch.setattr(BytePairs, "_folded", lambda self, text: calls.append(text) or fold(self, text))
+    # Made up: letters whose lower case or composed form depends on others.
+    texts = ["Some", " words", "\nÉTÉ", "ΟΔΟΣ", " ΣΑΣ", "İİ", "ǅ", "x", "H\u0331", "e\u0301", "12$%", "",
+             "<|endoftext|>", "<|ENDOFTEXT|>", " it's", "日本", "a" * 50]
+    ids, n = BytePairs(path).encode(texts)
+    expected = [known.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(n)[:-1])] == expected
+    assert len(calls) < len(texts)
+
+
 def test_tokens_are_counted_after_many_empty_texts(spark, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     texts = [(i, None if i % 2 else "") for i in range(2500)] + [(9999, "some words")]

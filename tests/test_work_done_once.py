@@ -119,6 +119,17 @@ def test_pieces_that_keep_coming_are_encoded_once(monkeypatch):
     assert len(seen) == len(set(seen)) == 21
 
 
+def test_a_word_before_different_symbols_is_encoded_once():
+    seen = []
+
+    def lengths(texts):
+        seen.extend(texts)
+        return np.array([*map(len, texts)]), np.ones(len(texts), np.int64)
+
+    ids, offsets = tokens.PieceEncoder(lengths).rows(pa.chunked_array([["word", "word$", "word%%", "word#"]]))
+    assert sorted(seen) == ["#", "$", "%%", "word"] and offsets.tolist() == [0, 1, 3, 5, 7]
+
+
 def test_a_column_of_texts_is_not_copied():
     texts = pa.chunked_array([["some", None, "texts"]]).fill_null("")
     data, offsets = textarrays.utf8(texts)
